@@ -521,3 +521,6 @@ SELECT customer_code, count(*) AS raw_variants,
        list_sort(list(customer)) AS names
 FROM n GROUP BY customer_code HAVING count(*) > 1
 """
+
+# The pool assignment and spread, for reuse by single-period statements.
+ASSIGN_PIECE = _ASSIGN

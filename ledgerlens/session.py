@@ -22,5 +22,6 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens", shuffl
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
