@@ -300,3 +300,44 @@ def unpriced_general_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum(z("qty")).cast(AMOUNT).alias("qty"),
         F.sum(z("amount_ex_tax")).cast(AMOUNT).alias("amount_ex_tax"),
     )
+
+
+def price_match_precheck(current_lines: DataFrame, all_periods: DataFrame, prices: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per period: general lines that find, miss or tie on last month's price; specialty rows in scope.
+
+    ``ambiguous`` counts matched lines whose latest candidate date (NULL last)
+    is shared by two or more candidates.
+    """
+    stats = candidate_stats(prices).select(
+        F.col("period").alias("_s_period"),
+        F.col("material_code").alias("_s_material"),
+        F.col("customer_code").alias("_s_customer"),
+        "candidates",
+        "at_latest",
+    )
+    gl = general_lines(current_lines)
+    cond = (
+        (previous_period(gl["period"]) == stats["_s_period"])
+        & (gl["material_code"] == stats["_s_material"])
+        & (gl["customer_code"] == stats["_s_customer"])
+    )
+    joined = gl.join(stats, cond, "left")
+    matched = F.col("candidates").isNotNull()
+    per_period = joined.groupBy("period").agg(
+        F.count(F.lit(1)).alias("general_lines"),
+        F.count_if(matched).alias("matched"),
+        F.count_if(~matched).alias("unmatched"),
+        F.count_if(matched & (F.col("at_latest") >= 2)).alias("ambiguous"),
+    )
+    specialty = (
+        ledger.where(F.col("category") == SPECIALTY)
+        .groupBy("period")
+        .agg(F.count_distinct("line_id").alias("specialty_lines"))
+    )
+    periods = all_periods.select("period").distinct()
+    out = periods.join(per_period, "period", "left").join(specialty, "period", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "period",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("general_lines", "matched", "unmatched", "ambiguous", "specialty_lines")],
+    )

@@ -89,6 +89,14 @@ def customer_switch_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("id", "price_key", "price_id", "unit_base_price")
 
 
+def price_match_precheck_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = _source(spark, data_dir)
+    return pricing.price_match_precheck(
+        source.current_versions(src), src, read_table(spark, data_dir, "base_prices"),
+        read_table(spark, data_dir, "ledger_lines"),
+    )
+
+
 def unpriced_general_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.unpriced_general_lines(_current_source(spark, data_dir), read_table(spark, data_dir, "base_prices"))
 
@@ -524,3 +532,26 @@ FROM n GROUP BY customer_code HAVING count(*) > 1
 
 # The pool assignment and spread, for reuse by single-period statements.
 ASSIGN_PIECE = _ASSIGN
+
+PRICE_MATCH_PRECHECK_SQL = f"""
+WITH {_CUR}, {_GENERAL},
+cand AS (SELECT * FROM base_prices WHERE unit_base_price IS NOT NULL AND customer_code IS NOT NULL),
+st AS (SELECT period, material_code, customer_code, count(*) AS n,
+              max(effective_date) AS top_date, count(*) FILTER (WHERE effective_date IS NULL) AS n_null
+       FROM cand GROUP BY ALL),
+st2 AS (SELECT st.*, CASE WHEN top_date IS NULL THEN n_null
+                          ELSE (SELECT count(*) FROM cand c WHERE c.period = st.period AND c.material_code = st.material_code
+                                AND c.customer_code = st.customer_code AND c.effective_date = st.top_date) END AS at_top
+        FROM st),
+j AS (SELECT gl.period, st2.n, st2.at_top FROM gl LEFT JOIN st2
+        ON st2.period = {q.prev_period('gl.period')} AND st2.material_code = gl.material_code
+       AND st2.customer_code = gl.customer_code),
+g AS (SELECT period, count(*) AS general_lines, count(n) AS matched, count(*) - count(n) AS unmatched,
+             count(*) FILTER (WHERE n IS NOT NULL AND at_top >= 2) AS ambiguous FROM j GROUP BY period),
+s AS (SELECT period, count(DISTINCT line_id) AS specialty_lines FROM ledger_lines WHERE category = '新特药' GROUP BY period),
+p AS (SELECT DISTINCT period FROM source_lines)
+SELECT p.period, coalesce(g.general_lines, 0) AS general_lines, coalesce(g.matched, 0) AS matched,
+       coalesce(g.unmatched, 0) AS unmatched, coalesce(g.ambiguous, 0) AS ambiguous,
+       coalesce(s.specialty_lines, 0) AS specialty_lines
+FROM p LEFT JOIN g ON p.period = g.period LEFT JOIN s ON p.period = s.period
+"""
