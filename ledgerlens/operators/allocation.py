@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.decimals import AMOUNT, muldiv8, net, z
-from ledgerlens.operators.pricing import base_amount_col
+from ledgerlens.operators.pricing import with_base_amount
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -113,14 +113,15 @@ def allocate_current_discount(lines: DataFrame) -> DataFrame:
     pools = pools.withColumnRenamed("_order_pool", "_pool_key")
     with_pool = keyed.join(pools, keyed["_order_pool"] == pools["_pool_key"], "left").drop("_pool_key")
     spread_df = spread(with_pool, ["_order_pool"], "_pool_amount", "_w", "cur_discount")
-    cur_ex = net("cur_discount", "vat_rate")
-    base_rev = net(base_amount_col(), "vat_rate")
-    return spread_df.select(
+    nets = with_base_amount(spread_df, "_base_amount").withColumns(
+        {"cur_discount_ex_tax": net("cur_discount", "vat_rate"), "_base_revenue": net("_base_amount", "vat_rate")}
+    )
+    return nets.select(
         "line_id",
         "order_no",
         "cur_discount",
-        cur_ex.alias("cur_discount_ex_tax"),
-        (base_rev - cur_ex).cast(AMOUNT).alias("base_revenue_pre_cross"),
+        "cur_discount_ex_tax",
+        (F.col("_base_revenue") - F.col("cur_discount_ex_tax")).cast(AMOUNT).alias("base_revenue_pre_cross"),
     )
 
 

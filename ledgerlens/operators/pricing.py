@@ -37,30 +37,40 @@ def base_amount_col() -> Column:
 
 def restore_revenue(lines: DataFrame) -> DataFrame:
     """Amount before offsets, its net of tax, and revenue with the cross-period adjustment."""
-    pre = pre_offset_amount_col()
-    return lines.select(
+    pre = lines.withColumn("pre_offset_amount", pre_offset_amount_col())
+    return pre.select(
         "line_id",
-        pre.alias("pre_offset_amount"),
-        net(pre, "vat_rate").alias("pre_offset_ex_tax"),
+        "pre_offset_amount",
+        net("pre_offset_amount", "vat_rate").alias("pre_offset_ex_tax"),
         (z("amount_ex_tax") + z("revenue_adj")).cast(AMOUNT).alias("revenue_restored"),
     )
 
 
+def with_base_amount(lines: DataFrame, name: str = "base_amount") -> DataFrame:
+    """Add ``r8(z(qty) * z(unit_base_price))`` as a column.
+
+    Exact helpers repeat their inputs inside the expression, so each stage
+    first stores its inputs as columns and builds on those.
+    """
+    return lines.withColumn(name, base_amount_col())
+
+
 def base_price_revenue(lines: DataFrame) -> DataFrame:
     """Each line valued at its unit base price, with and without tax."""
-    base = base_amount_col()
-    return lines.select("line_id", base.alias("base_amount"), net(base, "vat_rate").alias("base_revenue"))
+    base = with_base_amount(lines)
+    return base.select("line_id", "base_amount", net("base_amount", "vat_rate").alias("base_revenue"))
 
 
-def markup_revenue_col() -> Column:
-    """Markup above the base price, net of tax."""
-    return net((pre_offset_amount_col() - base_amount_col()).cast(AMOUNT), "vat_rate")
+def with_markup(lines: DataFrame) -> DataFrame:
+    """Add ``markup_amount`` (amount before offsets less the base amount) and its net ``markup_revenue``."""
+    base = with_base_amount(lines, "_base_amount")
+    amount = base.withColumn("markup_amount", (pre_offset_amount_col() - F.col("_base_amount")).cast(AMOUNT))
+    return amount.withColumn("markup_revenue", net("markup_amount", "vat_rate")).drop("_base_amount")
 
 
 def markup_revenue(lines: DataFrame) -> DataFrame:
     """Markup invoiced above the base price, with and without tax."""
-    amount = (pre_offset_amount_col() - base_amount_col()).cast(AMOUNT)
-    return lines.select("line_id", amount.alias("markup_amount"), net(amount, "vat_rate").alias("markup_revenue"))
+    return with_markup(lines).select("line_id", "markup_amount", "markup_revenue")
 
 
 def with_two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = HOME_PROVINCES) -> DataFrame:
@@ -70,14 +80,15 @@ def with_two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = H
     """
     zero = F.lit(0).cast(AMOUNT)
     home = F.coalesce(F.trim(F.col("province")).isin(list(home_provinces)), F.lit(False))
-    mr = markup_revenue_col()
-    out = lines.withColumns(
+    marked = with_markup(lines.drop("markup_amount", "markup_revenue"))
+    out = marked.withColumns(
         {
-            "ti_home_revenue": F.when(home, mr).otherwise(zero),
-            "ti_outside_revenue": F.when(home, zero).otherwise(mr),
+            "ti_home_revenue": F.when(home, F.col("markup_revenue")).otherwise(zero),
+            "ti_outside_revenue": F.when(home, zero).otherwise(F.col("markup_revenue")),
         }
     )
-    return out.withColumn("ti_revenue_total", (F.col("ti_home_revenue") + F.col("ti_outside_revenue")).cast(AMOUNT))
+    out = out.withColumn("ti_revenue_total", (F.col("ti_home_revenue") + F.col("ti_outside_revenue")).cast(AMOUNT))
+    return out.drop("markup_amount", "markup_revenue")
 
 
 def two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = HOME_PROVINCES) -> DataFrame:
