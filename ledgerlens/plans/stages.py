@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import duck as q
-from ledgerlens.operators import allocation, analytics, costing, pricing, source
+from ledgerlens.operators import allocation, analytics, checks, costing, pricing, source
 from ledgerlens.sources.tables import read_table
 
 
@@ -160,6 +160,14 @@ def period_expenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return costing.period_expenses(_lines(spark, data_dir), read_table(spark, data_dir, "period_rates"))
 
 
+def period_expense_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose stored period expenses differ from a recomputation from the period rates."""
+    lines = _lines(spark, data_dir)
+    cols = ["surtax", "admin_expense", "rd_expense", "finance_expense"]
+    recomputed = costing.with_period_expenses(lines, read_table(spark, data_dir, "period_rates")).select("line_id", *cols)
+    return checks.reconcile(recomputed, lines.select("line_id", *cols), "line_id", cols)
+
+
 # -------------------------------------------------------- source checks
 
 
@@ -555,3 +563,24 @@ SELECT p.period, coalesce(g.general_lines, 0) AS general_lines, coalesce(g.match
        coalesce(s.specialty_lines, 0) AS specialty_lines
 FROM p LEFT JOIN g ON p.period = g.period LEFT JOIN s ON p.period = s.period
 """
+
+_PE_COLS = ["surtax", "admin_expense", "rd_expense", "finance_expense"]
+
+PERIOD_EXPENSE_RECONCILE_SQL = f"""
+WITH {_LINES},
+e AS (SELECT l.line_id,
+             CASE WHEN r.period IS NULL THEN NULL ELSE {q.r8('coalesce(l.revenue, 0) * r.surtax_rate')} END AS surtax,
+             CASE WHEN r.period IS NULL THEN NULL ELSE {q.r8('coalesce(l.revenue, 0) * r.admin_rate')} END AS admin_expense,
+             CASE WHEN r.period IS NULL THEN NULL ELSE {q.r8('coalesce(l.revenue, 0) * r.rd_rate')} END AS rd_expense,
+             CASE WHEN r.period IS NULL THEN NULL ELSE {q.r8('coalesce(l.revenue, 0) * r.finance_rate')} END AS finance_expense
+      FROM lines l LEFT JOIN period_rates r ON l.period = r.period),
+j AS (SELECT e.line_id,
+             list_filter([{", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _PE_COLS)}], x -> x IS NOT NULL)
+                 AS differing_columns,
+             {", ".join(f"e.{c} AS expected_{c}" for c in _PE_COLS)},
+             {", ".join(f"a.{c} AS actual_{c}" for c in _PE_COLS)}
+      FROM e JOIN lines a ON e.line_id = a.line_id)
+SELECT line_id, 'both' AS side, differing_columns, {", ".join(f"expected_{c}" for c in _PE_COLS)},
+       {", ".join(f"actual_{c}" for c in _PE_COLS)}
+FROM j WHERE len(differing_columns) > 0
+"""

@@ -12,7 +12,7 @@ NAMES = [
     "allocate_current_discount", "cross_period_totals", "allocate_cross_discount", "allocate_freight",
     "unallocated_pools", "margin_basis", "agri_deduction", "cost_of_sales", "period_expenses",
     "selling_expenses", "source_restatements", "late_source_lines", "source_link", "orphan_srcid_lines",
-    "customer_name_variants", "price_match_precheck",
+    "customer_name_variants", "price_match_precheck", "period_expense_reconcile",
 ]
 
 
@@ -23,3 +23,12 @@ def test_stage_matches_sql(spark, request, name, folder):
     job = getattr(st, f"{name}_job")
     sql = getattr(st, f"{name.upper()}_SQL")
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_reconcile_reports_one_sided_and_null_differences(spark):
+    from ledgerlens.operators.checks import reconcile
+
+    e = spark.createDataFrame([(1, 5, None), (2, 6, 1), (3, 7, 2)], "k long, a int, b int")
+    a = spark.createDataFrame([(1, 5, None), (2, 6, None), (4, 8, 3)], "k long, a int, b int")
+    got = {r.k: (r.side, list(r.differing_columns)) for r in reconcile(e, a, "k", ["a", "b"]).collect()}
+    assert got == {2: ("both", ["b"]), 3: ("expected_only", ["a", "b"]), 4: ("actual_only", ["a", "b"])}
