@@ -575,7 +575,7 @@ e AS (SELECT l.line_id,
              CASE WHEN r.period IS NULL THEN NULL ELSE {q.r8('coalesce(l.revenue, 0) * r.finance_rate')} END AS finance_expense
       FROM lines l LEFT JOIN period_rates r ON l.period = r.period),
 j AS (SELECT e.line_id,
-             list_filter([{", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _PE_COLS)}], x -> x IS NOT NULL)
+             list_filter([{", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _PE_COLS)}], lambda x: x IS NOT NULL)
                  AS differing_columns,
              {", ".join(f"e.{c} AS expected_{c}" for c in _PE_COLS)},
              {", ".join(f"a.{c} AS actual_{c}" for c in _PE_COLS)}
