@@ -47,22 +47,22 @@ def source_restatements(source: DataFrame) -> DataFrame:
     )
 
 
-def period_close(period) -> Column:
-    """00:00 UTC on the first day of the second month after ``period``."""
+def period_close_seconds(period) -> Column:
+    """Epoch seconds of 00:00 UTC on the first day of the second month after ``period``.
+
+    Computed from day numbers, so the session time zone plays no part.
+    """
     p = F.col(period) if isinstance(period, str) else period
     first = F.try_to_date(F.concat(p, F.lit("-01")), "yyyy-MM-dd")
-    return F.when(is_period_text(p), F.to_timestamp(F.add_months(first, 2)))
+    return F.when(is_period_text(p), F.unix_date(F.add_months(first, 2)).cast("long") * 86400)
 
 
 def late_source_lines(source: DataFrame) -> DataFrame:
     """Versions loaded at or after their period closed, with whole days late."""
     versions = distinct_versions(source).where(is_period_text("period"))
-    close = period_close("period")
-    late = versions.select("id", "loaded_at", "period", close.alias("_close")).where(
-        F.col("loaded_at") >= F.col("_close")
-    )
-    seconds = F.col("loaded_at").cast("long") - F.col("_close").cast("long")
-    return late.select("id", "loaded_at", "period", F.floor(seconds / 86400).cast("int").alias("days_late"))
+    late_by = F.unix_micros("loaded_at") - period_close_seconds("period") * 1000000
+    late = versions.select("id", "loaded_at", "period", late_by.alias("_late_us")).where(F.col("_late_us") >= 0)
+    return late.select("id", "loaded_at", "period", F.floor(F.col("_late_us") / 86400000000).cast("int").alias("days_late"))
 
 
 def srcid_digits(srcid) -> Column:

@@ -32,3 +32,13 @@ def test_reconcile_reports_one_sided_and_null_differences(spark):
     a = spark.createDataFrame([(1, 5, None), (2, 6, None), (4, 8, 3)], "k long, a int, b int")
     got = {r.k: (r.side, list(r.differing_columns)) for r in reconcile(e, a, "k", ["a", "b"]).collect()}
     assert got == {2: ("both", ["b"]), 3: ("expected_only", ["a", "b"]), 4: ("actual_only", ["a", "b"])}
+
+
+def test_late_lines_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    base = {tuple(r) for r in st.late_source_lines_job(spark, sf_small).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        shifted = {(r.id, r.period, r.days_late) for r in st.late_source_lines_job(spark, sf_small).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {(i, p, d) for i, _t, p, d in base} == shifted
