@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.decimals import AMOUNT, muldiv8, net, z
+from ledgerlens.functions.decimals import AMOUNT, div8, muldiv8, net, z
 from ledgerlens.operators.pricing import with_base_amount
 
 
@@ -306,3 +306,18 @@ def unallocated_pools(docs: DataFrame, lines: DataFrame, rates: DataFrame) -> Da
     both = disc.unionByName(freight).where(F.col("weight_qty") == 0)
     reason = F.when(F.col("lines") == 0, F.lit("no_lines")).otherwise(F.lit("zero_weight"))
     return both.select(*POOL_KEYS, "pool_amount", reason.alias("reason"))
+
+
+def pool_coverage(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per period, kind and scope: pooled amount, the part that reached lines and its share."""
+    totals = cross_period_totals(docs, lines).withColumn(
+        "scope", F.when(F.col("material_code").isNull(), F.lit("shared")).otherwise(F.lit("direct"))
+    )
+    reached = F.col("weight_qty") != 0
+    agg = totals.groupBy("period", "kind", "scope").agg(
+        F.count(F.lit(1)).alias("pools"),
+        F.count_if(reached).alias("pools_reached"),
+        F.sum("pool_amount").cast(AMOUNT).alias("pool_amount"),
+        F.sum(F.when(reached, F.col("pool_amount")).otherwise(F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("allocated_amount"),
+    )
+    return agg.withColumn("allocated_share", div8("allocated_amount", "pool_amount"))

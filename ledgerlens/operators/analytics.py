@@ -239,3 +239,30 @@ def margin_rate_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[1].cast(AMOUNT).alias("p50"),
         F.col("_q")[2].cast(AMOUNT).alias("p90"),
     )
+
+
+def margin_rate_trend(lines: DataFrame) -> DataFrame:
+    """Base margin rate per material and month, with the change from the calendar month before.
+
+    ``margin_rate = r8(sum(base_margin) / sum(z(margin_basis)))``, NULL when the
+    summed basis is 0; ``rate_change`` is NULL when the month before has no rate.
+    """
+    per_month = (
+        lines.withColumn("base_margin", base_margin_col())
+        .groupBy("material_code", "period")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            sum_amount("margin_basis").alias("margin_basis"),
+            F.sum("base_margin").cast(AMOUNT).alias("base_margin"),
+        )
+    )
+    per_month = per_month.withColumn("margin_rate", div8("base_margin", "margin_basis"))
+    prev = per_month.select(
+        F.col("material_code").alias("_p_material"), F.col("period").alias("_p_period"), F.col("margin_rate").alias("prev_rate")
+    )
+    cond = per_month["material_code"].eqNullSafe(prev["_p_material"]) & (previous_period(per_month["period"]) == prev["_p_period"])
+    joined = per_month.join(prev, cond, "left")
+    return joined.select(
+        "material_code", "period", "lines", "margin_basis", "base_margin", "margin_rate", "prev_rate",
+        (F.col("margin_rate") - F.col("prev_rate")).cast(AMOUNT).alias("rate_change"),
+    )

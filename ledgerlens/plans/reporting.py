@@ -93,6 +93,10 @@ def margin_rate_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.margin_rate_quantiles(_lines(spark, data_dir))
 
 
+def margin_rate_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.margin_rate_trend(_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 _LINES = "lines AS (SELECT * FROM ledger_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1)"
@@ -232,3 +236,16 @@ x AS (SELECT line_id, period, discount_total AS stored,
 SELECT line_id, period, stored, recomputed, CAST(stored - recomputed AS DECIMAL(24,8)) AS difference
 FROM x WHERE stored IS NULL OR stored <> recomputed
 """
+
+MARGIN_RATE_TREND_SQL = f"""
+WITH {_LINES},
+g AS (SELECT material_code, period, count(*) AS lines,
+             CAST(sum(coalesce(margin_basis, 0)) AS DECIMAL(24,8)) AS margin_basis,
+             CAST(sum(coalesce(margin_basis, 0) - coalesce(cogs, 0)) AS DECIMAL(24,8)) AS base_margin
+      FROM lines GROUP BY material_code, period),
+r AS (SELECT *, {q.div8('base_margin', 'margin_basis')} AS margin_rate FROM g)
+SELECT a.material_code, a.period, a.lines, a.margin_basis, a.base_margin, a.margin_rate, p.margin_rate AS prev_rate,
+       CAST(a.margin_rate - p.margin_rate AS DECIMAL(24,8)) AS rate_change
+FROM r a LEFT JOIN r p
+  ON a.material_code IS NOT DISTINCT FROM p.material_code AND p.period = {q.prev_period('a.period')}
+"""

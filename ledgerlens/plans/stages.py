@@ -124,6 +124,10 @@ def allocate_freight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocate_freight(_lines(spark, data_dir), read_table(spark, data_dir, "period_rates"))
 
 
+def pool_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allocation.pool_coverage(read_table(spark, data_dir, "discount_docs"), _lines(spark, data_dir))
+
+
 def unallocated_pools_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.unallocated_pools(
         read_table(spark, data_dir, "discount_docs"), _lines(spark, data_dir), read_table(spark, data_dir, "period_rates")
@@ -584,3 +588,13 @@ SELECT line_id, 'both' AS side, differing_columns, {", ".join(f"expected_{c}" fo
        {", ".join(f"actual_{c}" for c in _PE_COLS)}
 FROM j WHERE len(differing_columns) > 0
 """
+
+POOL_COVERAGE_SQL = f"""
+WITH {_LINES}, {_POOL_TOTALS},
+g AS (SELECT period, kind, CASE WHEN material_code IS NULL THEN 'shared' ELSE 'direct' END AS scope,
+             count(*) AS pools, count(*) FILTER (WHERE weight_qty <> 0) AS pools_reached,
+             CAST(sum(pool_amount) AS DECIMAL(24,8)) AS pool_amount,
+             CAST(coalesce(sum(pool_amount) FILTER (WHERE weight_qty <> 0), 0) AS DECIMAL(24,8)) AS allocated_amount
+      FROM pt GROUP BY ALL)
+SELECT *, {q.div8('allocated_amount', 'pool_amount')} AS allocated_share FROM g
+"""

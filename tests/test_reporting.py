@@ -24,6 +24,7 @@ PAIRS = [
     (rp.void_line_summary_job, rp.VOID_LINE_SUMMARY_SQL),
     (rp.duplicate_ledger_lines_job, rp.DUPLICATE_LEDGER_LINES_SQL),
     (rp.discount_total_reconcile_job, rp.DISCOUNT_TOTAL_RECONCILE_SQL),
+    (rp.margin_rate_trend_job, rp.MARGIN_RATE_TREND_SQL),
 ]
 
 
