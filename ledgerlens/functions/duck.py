@@ -1,6 +1,6 @@
 """Exact decimal expressions as DuckDB SQL text.
 
-Reference queries for DuckDB use these to state the same results as the Spark
+DuckDB statements kept beside the jobs as tests use these to state the same results as the Spark
 jobs. DuckDB divides decimals as DOUBLE, so exact rounding to 8 places is
 written on 128-bit integers (``HUGEINT``) with ``//`` and ``%`` over absolute
 values, and the sign applied last.
