@@ -28,7 +28,6 @@ WIDE_TOTAL = DecimalType(34, 8)
 INT38 = DecimalType(38, 0)
 
 
-
 def _int_lit(value: int) -> Column:
     return F.lit(value).cast(DecimalType(len(str(value)), 0))
 

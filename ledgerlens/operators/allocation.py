@@ -67,11 +67,15 @@ def spread(
     out_col: str = "share",
     id_col: str = "line_id",
     hot_rows: int = HOT_POOL_ROWS,
+    fixed_pools: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: each row's exact share of its pool.
 
     ``df`` holds one row per (pool, line) with the pool amount repeated on each
     row. Pool keys are compared NULL-safe, so a NULL key value is its own pool.
+    ``fixed_pools`` says the pools come from a fixed-size table (one per period,
+    or per period and material): their figures are then broadcast outright and
+    the lines are never shuffled.
     """
     keys = list(pool_keys)
     renamed = [(k, f"_pk_{i}") for i, k in enumerate(keys)]
@@ -86,7 +90,10 @@ def spread(
         (-F.col("_h.n")).alias("_holder"),
         "_n",
     )
-    joined = join_pool_figures(df, stats, renamed, hot_rows)
+    if fixed_pools:
+        joined = df.join(F.broadcast(stats), _null_safe_on(df, stats, renamed), "left").drop(*[r for _, r in renamed], "_n")
+    else:
+        joined = join_pool_figures(df, stats, renamed, hot_rows)
     share = F.when(F.col("_wsum") != 0, muldiv8(F.col(amount_col), F.col(weight_col), F.col("_wsum"))).otherwise(
         F.lit(0).cast(AMOUNT)
     )
@@ -104,6 +111,8 @@ def spread(
     )
     # The remainder goes to one line per pool; keying the join on the line id
     # as well keeps every shuffle partition small, hot pools included.
+    if fixed_pools:
+        rest = F.broadcast(rest)
     cond = _null_safe_on(with_share, rest, renamed) & (with_share[id_col] == rest["_rest_holder"])
     final = with_share.join(rest, cond, "left")
     return final.withColumn(
@@ -312,7 +321,7 @@ def with_freight_allocation(lines: DataFrame, rates: DataFrame) -> DataFrame:
     joined = joined.withColumn("_w", weight_col())
     has_pool = joined.where(F.col("freight_pool").isNotNull())
     no_pool = joined.where(F.col("freight_pool").isNull()).withColumn("freight_alloc", F.lit(None).cast(AMOUNT))
-    allocated = spread(has_pool, ["period"], "freight_pool", "_w", "freight_alloc")
+    allocated = spread(has_pool, ["period"], "freight_pool", "_w", "freight_alloc", fixed_pools=True)
     return allocated.unionByName(no_pool).drop("_w")
 
 
