@@ -136,3 +136,43 @@ def test_report_plan_has_no_python_and_no_window(spark, sf_small):
     plan = rp.profitability_report_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan
+
+
+def _band_by_fraction(b, c):
+    from fractions import Fraction
+
+    basis = Fraction(b or 0)
+    margin = basis - Fraction(c or 0)
+    if margin == 0 or basis == 0:
+        return None
+    r = margin / basis
+    if r > 1 or r < 0:
+        return "负"
+    if r > Fraction(45, 100):
+        return "高"
+    if r >= Fraction(30, 100):
+        return "中"
+    return "低"
+
+
+def test_band_matches_exact_fractions_on_random_lines(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        b = Decimal(rng.randint(-10**9, 10**9)) / Decimal(10**rng.randint(0, 8)) if rng.random() > 0.05 else None
+        if b is not None and rng.random() < 0.3:
+            ratio = Decimal(rng.choice(["0.45", "0.3", "1", "0", "-0.1", "1.1", "0.44999999", "0.30000001"]))
+            c = (b * (1 - ratio)).quantize(Decimal("0.00000001"))
+        else:
+            c = Decimal(rng.randint(-10**9, 10**9)) / Decimal(10**rng.randint(0, 8)) if rng.random() > 0.05 else None
+        rows.append({"line_id": i, "margin_basis": b, "cogs": c})
+    out = {r.line_id: r.margin_band for r in report.profitability_lines(_ledger_rows(spark, rows)).collect()}
+    for r in rows:
+        assert out[r["line_id"]] == _band_by_fraction(r["margin_basis"], r["cogs"]), r
+
+
+def test_profit_is_sales_profit_less_other_expenses(spark, sf_small):
+    rows = rp.profitability_report_job(spark, sf_small).collect()
+    assert all(r.profit == r.sales_profit - r.other_expenses for r in rows)
