@@ -34,10 +34,12 @@ def ledger_lookup_job(spark: SparkSession, data_dir: str, **keys: str) -> DataFr
 
 
 def load_specialty_rows_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The period's specialty rows, one per line id, for a forecast run."""
     return ledger.load_specialty_rows(_ledger(spark, data_dir), period)
 
 
 def working_set_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """A period's new general source lines and loaded specialty rows in one set."""
     return ledger.working_set(_ledger(spark, data_dir), read_table(spark, data_dir, "source_lines"), period)
 
 
@@ -105,6 +107,7 @@ def cross_period_run(spark: SparkSession, ledger_df: DataFrame, docs: DataFrame,
 
 
 def cross_period_run_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """A period's cross-period and top-up discounts per line, written back onto the ledger as a new version."""
     run_dir = new_run_dir(spark, "cross_period_run")
     return cross_period_run(spark, _ledger(spark, data_dir), read_table(spark, data_dir, "discount_docs"), period, run_dir)
 

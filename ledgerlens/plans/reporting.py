@@ -38,62 +38,77 @@ def ledger_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduction_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farm-product extra deduction per period and category (NULL category its own group), unrounded, with line counts."""
     return report.deduction_totals(_lines(spark, data_dir))
 
 
 def margin_band_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count, summed base margin and summed margin basis per period, category and margin band."""
     return analytics.margin_band_summary(_lines(spark, data_dir))
 
 
 def customer_profitability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss per period and customer code, with the profit rate on revenue."""
     return analytics.profitability_by(_lines(spark, data_dir), "customer_code")
 
 
 def material_profitability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss per period and material code, with the profit rate on revenue."""
     return analytics.profitability_by(_lines(spark, data_dir), "material_code")
 
 
 def sales_rep_top_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most profitable sales representatives of each period, ranked."""
     return analytics.top_sales_reps(_lines(spark, data_dir), 10)
 
 
 def monthly_profit_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and profit per category and month, with the change from the calendar month before."""
     return analytics.monthly_profit_trend(_lines(spark, data_dir))
 
 
 def loss_making_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose profit is below zero, voided lines left out."""
     return analytics.loss_making_lines(_lines(spark, data_dir))
 
 
 def profit_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per period rolled up from customer to customer group to province to the whole period."""
     return analytics.profit_rollup(_lines(spark, data_dir))
 
 
 def channel_category_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and line counts per period over every channel and category grouping, subtotals included."""
     return analytics.channel_category_cube(_lines(spark, data_dir))
 
 
 def void_line_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voided lines and their amount without tax per period and category."""
     return analytics.void_line_summary(_lines(spark, data_dir))
 
 
 def duplicate_ledger_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line ids stored on more than one ledger row, with the number of copies."""
     return analytics.duplicate_ledger_lines(_ledger(spark, data_dir))
 
 
 def discount_total_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose stored discount total is NULL or differs from the sum of its stored parts."""
     return analytics.discount_total_reconcile(_lines(spark, data_dir))
 
 
 def distinct_customers_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct customers per period and material (HyperLogLog, 1% standard error)."""
     return analytics.distinct_customers_approx(_ledger(spark, data_dir))
 
 
 def margin_rate_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of the base margin rate per period and category."""
     return analytics.margin_rate_quantiles(_lines(spark, data_dir))
 
 
 def margin_rate_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base margin rate per material and month, with the change from the month before."""
     return analytics.margin_rate_trend(_lines(spark, data_dir))
 
 

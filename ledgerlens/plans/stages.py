@@ -31,28 +31,34 @@ def _current_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount before offsets, its net of tax, and revenue including the cross-period adjustment, per line."""
     return pricing.restore_revenue(_lines(spark, data_dir))
 
 
 def base_price_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line valued at its unit base price, with and without tax."""
     return pricing.base_price_revenue(_lines(spark, data_dir))
 
 
 def markup_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markup invoiced above the base price per line, with and without tax."""
     return pricing.markup_revenue(_lines(spark, data_dir))
 
 
 def two_invoice_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markup revenue routed to home-region or out-of-province two-invoice revenue, and its total, per line."""
     return pricing.two_invoice_revenue(_lines(spark, data_dir))
 
 
 def two_invoice_fee_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed and final two-invoice fee per line; a manual override replaces the computed fee."""
     return pricing.two_invoice_fee(
         _lines(spark, data_dir), read_table(spark, data_dir, "period_rates"), read_table(spark, data_dir, "fee_overrides")
     )
 
 
 def two_invoice_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-invoice revenue and fees summed per period and trimmed province."""
     return pricing.two_invoice_by_province(
         _lines(spark, data_dir), read_table(spark, data_dir, "period_rates"), read_table(spark, data_dir, "fee_overrides")
     )
@@ -70,26 +76,31 @@ def effective_fee_overrides_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def base_price_winner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning base-price candidate per period, material and customer."""
     return pricing.base_price_winner(read_table(spark, data_dir, "base_prices")).select(
         "period", "material_code", "customer_code", "price_id", "effective_date", "unit_base_price"
     )
 
 
 def base_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning base price per material and customer by month, with the change from the month before."""
     return pricing.base_price_history(read_table(spark, data_dir, "base_prices"))
 
 
 def prior_month_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current general source line with last month's winning base price for its material and customer."""
     priced = pricing.prior_month_price(_current_source(spark, data_dir), read_table(spark, data_dir, "base_prices"))
     return priced.select("id", "period", "price_period", "price_id", "unit_base_price")
 
 
 def customer_switch_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General lines priced from last month by customer, or by customer group on switched channels."""
     priced = pricing.customer_switch_price(_current_source(spark, data_dir), read_table(spark, data_dir, "base_prices"))
     return priced.select("id", "price_key", "price_id", "unit_base_price")
 
 
 def price_match_precheck_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: general lines that find, miss or tie on last month's base price, and specialty rows in scope."""
     src = _source(spark, data_dir)
     return pricing.price_match_precheck(
         source.current_versions(src), src, read_table(spark, data_dir, "base_prices"),
@@ -98,6 +109,7 @@ def price_match_precheck_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpriced_general_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General lines without a last-month base price, summed per period and material."""
     return pricing.unpriced_general_lines(_current_source(spark, data_dir), read_table(spark, data_dir, "base_prices"))
 
 
@@ -105,30 +117,37 @@ def unpriced_general_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_discount_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset amount, quantity and line count per order and per invoice and material."""
     return allocation.current_discount_totals(_lines(spark, data_dir))
 
 
 def allocate_current_discount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's offsets spread over its lines by quantity, with net-of-tax figures."""
     return allocation.allocate_current_discount(_lines(spark, data_dir))
 
 
 def cross_period_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cross-period or top-up pool with the weight and count of the lines it spreads over."""
     return allocation.cross_period_totals(read_table(spark, data_dir, "discount_docs"), _lines(spark, data_dir))
 
 
 def allocate_cross_discount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-period and top-up pools spread over their customer's (and material's) lines, with totals."""
     return allocation.allocate_cross_discount(_lines(spark, data_dir), read_table(spark, data_dir, "discount_docs"))
 
 
 def allocate_freight_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's freight pool spread over the period's lines by quantity."""
     return allocation.allocate_freight(_lines(spark, data_dir), read_table(spark, data_dir, "period_rates"))
 
 
 def pool_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, kind and scope: pooled discount amounts and the part that reached ledger lines."""
     return allocation.pool_coverage(read_table(spark, data_dir, "discount_docs"), _lines(spark, data_dir))
 
 
 def unallocated_pools_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount and freight pools that no line can absorb (no lines, or weights summing to zero)."""
     return allocation.unallocated_pools(
         read_table(spark, data_dir, "discount_docs"), _lines(spark, data_dir), read_table(spark, data_dir, "period_rates")
     )
@@ -138,20 +157,24 @@ def unallocated_pools_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_basis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales amount, sales revenue and margin basis at the 0.87115 factor, per line."""
     return costing.margin_basis(_lines(spark, data_dir))
 
 
 def agri_deduction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods cost and farm-product extra deduction per line from its period's material cost row."""
     return costing.agri_deduction(_lines(spark, data_dir), read_table(spark, data_dir, "material_costs"))
 
 
 def cost_of_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods cost, farm deduction, allocated freight and cost of sales per line."""
     return costing.cost_of_sales(
         _lines(spark, data_dir), read_table(spark, data_dir, "material_costs"), read_table(spark, data_dir, "period_rates")
     )
 
 
 def selling_expenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routine expense (subledger spread and listed-product rate) and selling expense per line; specialty lines keep theirs."""
     return costing.selling_expenses(
         _lines(spark, data_dir),
         read_table(spark, data_dir, "material_costs"),
@@ -161,6 +184,7 @@ def selling_expenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_expenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surtax, administration, R&D and finance expense per line from its period's rates."""
     return costing.period_expenses(_lines(spark, data_dir), read_table(spark, data_dir, "period_rates"))
 
 
@@ -176,22 +200,27 @@ def period_expense_reconcile_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def source_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source lines restated after their first extract, with the change in quantity and amount."""
     return source.source_restatements(_source(spark, data_dir))
 
 
 def late_source_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source line versions loaded after their period closed, with whole days late."""
     return source.late_source_lines(_source(spark, data_dir))
 
 
 def source_link_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines joined to the current version of their source line through the text source id."""
     return source.source_link(_lines(spark, data_dir), _source(spark, data_dir))
 
 
 def orphan_srcid_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines whose source id cannot be followed, with the reason."""
     return source.orphan_srcid_lines(_lines(spark, data_dir), _source(spark, data_dir))
 
 
 def customer_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose name is written more than one way across ledger and source lines."""
     return source.customer_name_variants(read_table(spark, data_dir, "ledger_lines"), _source(spark, data_dir))
 
 
