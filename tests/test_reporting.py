@@ -35,9 +35,11 @@ def test_job_matches_sql(spark, request, job, sql, folder):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
-def test_report_matches_sql_in_order(spark, sf_small):
-    df = rp.profitability_report_job(spark, sf_small)
-    assert_same_rows(df, sf_small, rp.PROFITABILITY_REPORT_SQL, ordered=True)
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_report_matches_sql_in_order(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    df = rp.profitability_report_job(spark, data_dir)
+    assert_same_rows(df, data_dir, rp.PROFITABILITY_REPORT_SQL, ordered=True)
     labelled = spark.table(rp.REPORT_VIEW)
     assert labelled.columns == list(report.REPORT_LABELS.values())
     assert labelled.count() == df.count()
