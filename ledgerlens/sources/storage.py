@@ -87,3 +87,24 @@ def read_current(spark: SparkSession, table_root: str, schema: StructType) -> Da
     """The current version of a table under its declared schema."""
     version = current_version(spark, table_root)
     return spark.read.schema(schema).parquet(f"{table_root}/{version}").select(*schema.fieldNames())
+
+
+def replace_partitions(
+    rows: DataFrame,
+    table_path: str,
+    partition_by: list[str],
+    staging_path: str,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Replace only the partitions of a partitioned table that ``rows`` fall in.
+
+    The rows are first written to ``staging_path`` (committed once), then copied
+    over the table with dynamic partition overwrite, which leaves every other
+    partition's files untouched. If the copy is interrupted, running it again
+    from the staged rows gives the same table.
+    """
+    staged = stage(rows, staging_path)
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.partitionBy(*partition_by).parquet(table_path)
