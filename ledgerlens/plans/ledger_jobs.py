@@ -14,7 +14,7 @@ from ledgerlens.functions.decimals import AMOUNT, z
 from ledgerlens.operators import allocation, analytics, ledger
 from ledgerlens.plans import stages as _stages_sql
 from ledgerlens.sources.schemas import LEDGER, LEDGER_COLUMNS
-from ledgerlens.sources.storage import new_run_dir, publish_version, read_current, stage
+from ledgerlens.sources.storage import new_run_dir, publish_version, read_current, replace_partitions, stage
 from ledgerlens.sources.tables import ledger_scan, read_table, table_path
 
 # Period used when a job is run without naming one.
@@ -112,6 +112,42 @@ def cross_period_run_job(spark: SparkSession, data_dir: str, period: str = DEFAU
     return cross_period_run(spark, _ledger(spark, data_dir), read_table(spark, data_dir, "discount_docs"), period, run_dir)
 
 
+def replace_ledger_period(rows: DataFrame, table_path: str, staging_path: str) -> None:
+    """Replace the partitions of a ledger kept at ``table_path`` that ``rows`` fall in."""
+    replace_partitions(
+        ledger.clustered_layout(rows.select(*LEDGER_COLUMNS)),
+        table_path,
+        ledger.CLUSTER_PARTITIONS,
+        staging_path,
+        ledger.CLUSTERED_WRITE_OPTIONS,
+    )
+
+
+def cross_period_run_in_place(spark: SparkSession, table_path: str, docs: DataFrame, period: str, run_dir: str) -> DataFrame:
+    """Cross-period write-back for a ledger kept at ``table_path``, rewriting only ``period``.
+
+    Only the period's rows are read and rewritten; the results and the
+    unallocated-pool report are kept under ``run_dir``. Returns the results.
+    """
+    period_rows = ledger_scan(spark, table_path).where(F.col("period") == period)
+    lines = analytics.distinct_lines(period_rows)
+    results = stage(cross_period_results(lines, docs, period), f"{run_dir}/results")
+    unallocated = allocation.unallocated_pools(
+        docs.where(F.col("period") == period), lines, spark.createDataFrame([], "period string, freight_pool decimal(24,8)")
+    )
+    unallocated.write.mode("errorifexists").parquet(f"{run_dir}/unallocated_pools")
+    nxt = ledger.write_back_discounts(period_rows, results, period)
+    replace_ledger_period(nxt, table_path, f"{run_dir}/next_period_rows")
+    return results
+
+
+def update_shared_in_place(spark: SparkSession, table_path: str, results: DataFrame, period: str, run_dir: str) -> None:
+    """Overwrite the shared fields of ``period``'s specialty rows in a ledger kept at ``table_path``."""
+    period_rows = ledger_scan(spark, table_path).where(F.col("period") == period)
+    nxt = ledger.update_shared(period_rows, results, period)
+    replace_ledger_period(nxt, table_path, f"{run_dir}/next_period_rows")
+
+
 UPDATE_SHARED_COLUMNS = [
     "line_id", "period", "category", "cross_total", "topup_total", "discount_total", "selling_expense", "amount_ex_tax",
 ]

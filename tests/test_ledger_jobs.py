@@ -143,3 +143,28 @@ def test_hot_pool_split_gives_the_same_shares(spark, sf_small):
     assert {r.line_id: r.share for r in split.collect()} == normal
     per_pool = split.groupBy("material_code").agg(F.sum("share").alias("s"), F.sum("_w").alias("w")).collect()
     assert all(r.s == Decimal("1234.56789") for r in per_pool if r.w != 0)
+
+
+def test_in_place_write_back_rewrites_only_its_period(spark, sf_small):
+    from ledgerlens.operators.ledger import CLUSTER_PARTITIONS, clustered_layout
+
+    led = ledger_scan(spark, table_path(sf_small, "ledger_lines"))
+    docs = read_table(spark, sf_small, "discount_docs")
+    table = f"{new_run_dir(spark, 'test_in_place_ledger')}/ledger"
+    clustered_layout(led).write.partitionBy(*CLUSTER_PARTITIONS).parquet(table)
+
+    def files(where):
+        df = spark.read.parquet(table).where(where).select(F.input_file_name().alias("f"))
+        return {r.f for r in df.distinct().collect()}
+
+    before = files("period <> '2026-03'")
+    lj.cross_period_run_in_place(spark, table, docs, "2026-03", new_run_dir(spark, "test_in_place_cp"))
+    assert files("period <> '2026-03'") == before
+    full_dir = new_run_dir(spark, "test_full_cp")
+    lj.cross_period_run(spark, led, docs, "2026-03", full_dir)
+    from ledgerlens.sources.schemas import LEDGER
+    from ledgerlens.sources.storage import read_current
+
+    want = read_current(spark, f"{full_dir}/ledger", LEDGER)
+    got = ledger_scan(spark, table)
+    assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in want.collect())
