@@ -168,3 +168,21 @@ def test_in_place_write_back_rewrites_only_its_period(spark, sf_small):
     want = read_current(spark, f"{full_dir}/ledger", LEDGER)
     got = ledger_scan(spark, table)
     assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in want.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_lookup_by_each_access_path(spark, request, folder):
+    from tests.conftest import duck_rows
+
+    data_dir = request.getfixturevalue(folder)
+    top = duck_rows(data_dir, "SELECT material_code FROM ledger_lines WHERE material_code IS NOT NULL "
+                              "GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1")[0][0]
+    cols = ", ".join(LEDGER_COLUMNS)
+    for keys, where in [
+        ({"srcid": "100"}, "srcid = '100'"),
+        ({"invoice_id": "IV0000000001"}, "invoice_id = 'IV0000000001'"),
+        ({"material_code": top}, f"material_code = '{top}'"),
+    ]:
+        assert_same_rows(lj.ledger_lookup_job(spark, data_dir, **keys), data_dir, f"SELECT {cols} FROM ledger_lines WHERE {where}")
+    with pytest.raises(ValueError):
+        lj.ledger_lookup_job(spark, data_dir, srcid="1", invoice_id="2")
