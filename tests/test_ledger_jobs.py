@@ -101,7 +101,9 @@ def test_update_applies_null_and_touches_only_specialty_rows(spark, sf_small):
     assert before == after
 
 
-def test_append_general_adds_only_new_general_lines_once(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_append_general_adds_only_new_general_lines_once(spark, request, folder):
+    sf_small = request.getfixturevalue(folder)
     out = lj.append_general_job(spark, sf_small)
     led = pq.read_table(f"{sf_small}/ledger_lines.parquet").to_pylist()
     src = pq.read_table(f"{sf_small}/source_lines.parquet").to_pylist()
