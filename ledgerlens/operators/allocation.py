@@ -301,6 +301,7 @@ def with_cross_discounts(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def allocate_cross_discount(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per line: cross-period and top-up shares (direct and shared), their totals and net-of-tax figures."""
     return with_cross_discounts(lines, docs).select(
         "line_id", "cross_direct", "cross_pooled", "cross_total", "cross_ex_tax",
         "topup_direct", "topup_pooled", "topup_total", "topup_ex_tax",
@@ -326,6 +327,7 @@ def with_freight_allocation(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def allocate_freight(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per line: the period's freight pool and the line's exact share of it."""
     return with_freight_allocation(lines, rates).select("line_id", "period", "freight_pool", "freight_alloc")
 
 

@@ -92,6 +92,7 @@ def with_two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = H
 
 
 def two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = HOME_PROVINCES) -> DataFrame:
+    """Per line: home-region, out-of-province and total two-invoice revenue."""
     return with_two_invoice_revenue(lines, home_provinces).select(
         "line_id", "ti_home_revenue", "ti_outside_revenue", "ti_revenue_total"
     )
@@ -141,6 +142,7 @@ def with_two_invoice_fee(
 
 
 def two_invoice_fee(lines: DataFrame, rates: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Per line: computed and final two-invoice fee, and whether an override was used."""
     return with_two_invoice_fee(lines, rates, overrides).select(
         "line_id", "ti_fee_computed", "ti_fee_final", "overridden"
     )
