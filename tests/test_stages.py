@@ -42,3 +42,11 @@ def test_late_lines_do_not_depend_on_the_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert {(i, p, d) for i, _t, p, d in base} == shifted
+
+
+def test_category_scope_keeps_only_named_categories(spark):
+    from ledgerlens.operators.checks import category_scope
+
+    df = spark.createDataFrame([(1, "普药非新特药"), (2, "新特药"), (3, None), (4, "other")], "line_id long, category string")
+    assert sorted(r.line_id for r in category_scope(df).collect()) == [1, 2]
+    assert [r.line_id for r in category_scope(df, ["新特药"]).collect()] == [2]
