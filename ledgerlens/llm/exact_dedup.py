@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+#: State on local disk, backed up in the checkpoint; no disk is set aside ahead, as many partitions hold little state.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normal_text(text: Column) -> Column:
@@ -41,8 +44,9 @@ def track_digests(arrivals: DataFrame, checkpoint: str, updates: str) -> None:
     """
     state = arrivals.groupBy("digest").agg(F.min(F.struct("doc_id", "locator")).alias("first"), F.count("*").alias("group_size"))
     spark = arrivals.sparkSession
-    before = spark.conf.get(PROVIDER_SETTING, None)
-    spark.conf.set(PROVIDER_SETTING, STATE_PROVIDER)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -53,10 +57,11 @@ def track_digests(arrivals: DataFrame, checkpoint: str, updates: str) -> None:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_SETTING)
-        else:
-            spark.conf.set(PROVIDER_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = text_digest) -> DataFrame:
