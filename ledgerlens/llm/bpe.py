@@ -49,7 +49,10 @@ class BytePairEncoder:
     def __init__(self, definition: str):
         data = json.loads(definition)
         of = printable_bytes()
-        raw = lambda token: bytes(of[c] for c in token)
+
+        def raw(token: str) -> bytes:
+            return bytes(of[c] for c in token)
+
         model = data["model"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.ids = {raw(t): i for t, i in model["vocab"].items() if t not in self.special}

@@ -25,6 +25,8 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 _points = np.arange(256)
 IS_WORD = (_points >= 0x80) | ((_points >= 0x30) & (_points <= 0x39)) | ((_points | 0x20) >= 0x61) & ((_points | 0x20) <= 0x7A)
+#: 1 for bytes of words, 2 for punctuation, 0 for white space and control characters.
+WORDS_AND_MARKS = np.where(IS_WORD, 1, np.where((_points > 0x20) & (_points < 0x7F), 2, 0)).astype(np.uint8)
 LOWER = np.where((_points >= 0x41) & (_points <= 0x5A), _points + 32, _points).astype(np.uint8)
 
 _powers: dict[int, np.ndarray] = {}
@@ -122,18 +124,20 @@ class Words:
 
     ``start`` and ``end`` are byte positions, ``first`` holds the index of the
     first word of each text (and the number of words at the end), ``hash`` is a
-    64-bit hash of each word with A-Z lower-cased.
+    64-bit hash of each word with A-Z lower-cased. With ``WORDS_AND_MARKS`` as
+    ``kinds``, stretches of punctuation count as words too.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = IS_WORD):
         n = len(data)
-        inside = np.zeros(n + 2, bool)
-        inside[1:-1] = IS_WORD[data]
-        begins = inside[1:-1] & ~inside[:-2]
-        stops = inside[1:-1] & ~inside[2:]
+        kind = np.zeros(n + 2, kinds.dtype)
+        kind[1:-1] = kinds[data]
+        inside = kind[1:-1] > 0
+        begins = inside & (kind[1:-1] != kind[:-2])
+        stops = inside & (kind[1:-1] != kind[2:])
         inner = offsets[(offsets > 0) & (offsets < n)]
-        begins[inner] = inside[1:-1][inner]
-        stops[inner - 1] = inside[1:-1][inner - 1]
+        begins[inner] = inside[inner]
+        stops[inner - 1] = inside[inner - 1]
         self.start = np.flatnonzero(begins)
         self.end = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.start, offsets)

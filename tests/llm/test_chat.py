@@ -42,7 +42,7 @@ def test_events_fold_into_final_messages(spark):
     ]
     events = spark.createDataFrame(log, "conv_id long, seq long, kind string, turn long, role string, text string")
     chats = {r["conv_id"]: r["formatted"] for r in format_chats(events.orderBy(F.rand(1))).collect()}
-    say = lambda role, text: f"<|im_start|>{role}\n{text}<|im_end|>\n"
+    say = lambda role, text: f"<|im_start|>{role}\n{text}<|im_end|>\n"
     assert chats == {1: say("user", "Hi there") + say("assistant", "Good day") + say("user", "Bye"), 2: say("", "")}
     assert format_chats(events.limit(0)).count() == 0
     assert messages_as_events(events.select("conv_id", "turn", "role", "text")).count() == len(log)

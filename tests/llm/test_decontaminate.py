@@ -29,7 +29,7 @@ def brute_force(text, items, window):
 @pytest.mark.parametrize("window, block_bytes", [(13, 1 << 20), (4, 1 << 20), (4, 300)])
 def test_overlaps_equal_brute_force(spark, window, block_bytes):
     rng = random.Random(window)
-    make = lambda n: " ".join(rng.choice(["ab", "Ab", "é", "x1", "the", "of"]) for _ in range(n))
+    make = lambda n: " ".join(rng.choice(["ab", "Ab", "é", "x1", "the", "of"]) for _ in range(n))
     items = [(f"i{k}", make(rng.choice([1 if k == 3 else 6, 6, 9, 20, 30]))) for k in range(12)] + [("none", None), ("empty", "."), (None, make(25)), ("i2", make(14))]
     texts = [make(rng.randrange(60)) + ", " + rng.choice(items)[1].__str__() + "!\n" + make(rng.randrange(20)) for _ in range(60)]
     texts += [None, "", "...", texts[0], texts[0], "ab" * 50_000 + " " + make(3000)]
@@ -44,7 +44,7 @@ def test_overlaps_equal_brute_force(spark, window, block_bytes):
 
 def test_coverage_rule_and_cut_text(spark):
     item = " ".join(f"w{i}" for i in range(20))
-    filler = lambda n: " ".join(f"f{i}" for i in range(n))
+    filler = lambda n: " ".join(f"f{i}" for i in range(n))
     texts = [f"{filler(380)} {item}", f"{filler(381)} {item}", f"Ünd {item.upper()}! end", filler(50)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_overlaps(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))

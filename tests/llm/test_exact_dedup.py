@@ -37,7 +37,7 @@ def test_drop_copies_keeps_columns_and_repeated_rows(spark):
 
 
 def test_state_outlives_a_restart(spark, tmp_path):
-    arrive = lambda rows: spark.createDataFrame(rows, "digest string, doc_id long, locator string").write.mode("append").parquet(f"{tmp_path}/in")
+    arrive = lambda rows: spark.createDataFrame(rows, "digest string, doc_id long, locator string").write.mode("append").parquet(f"{tmp_path}/in")
     for rows in ([("d", 5, "f1"), ("e", 9, "f1")], [("d", 3, "f2"), ("d", 8, "f2")]):
         arrive(rows)
         stream = spark.readStream.schema("digest string, doc_id long, locator string").parquet(f"{tmp_path}/in")

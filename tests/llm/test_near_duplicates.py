@@ -30,7 +30,7 @@ def expected(texts):
 def test_classes_and_links_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(near_duplicates, "TILE", tile)
     rng = random.Random(5)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
     texts = []
     for size in (40, 12, 3, 2, 1, 1, 1, 1):
         base = [word() for _ in range(200)]
@@ -55,5 +55,5 @@ def test_keep_one_of_each(spark):
 
 def test_prefix_is_the_longest_that_reaches_the_recall():
     depth = prefix_depth(24, 8, 0.8, 0.999)
-    found = lambda d: 1 - (1 - 0.8**d) ** 24
+    found = lambda d: 1 - (1 - 0.8**d) ** 24
     assert found(depth) >= 0.999 > found(depth + 1)
