@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text import map_batches, sorted_groups, text_chunks
 
 BLOCK_BYTES = 4 << 20
+#: Compression of texts, which are written once and shuffled several times.
+TEXT_LEVEL = 5
 
 #: What blocks and buckets send each other. ``key`` is the receiver, ``source`` the sender.
 MESSAGE = "key long, kind int, source long, first long, a binary, b binary, c binary"
@@ -29,8 +31,8 @@ TEXTS = 0
 CUT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
 
-def message(key: int, kind: int, source: int = 0, first: int = 0, a: np.ndarray | bytes = b"", b: np.ndarray | bytes = b"", c: np.ndarray | bytes = b"") -> pa.RecordBatch:
-    packed = [x if isinstance(x, bytes) else zstandard.compress(np.ascontiguousarray(x).tobytes(), 1) for x in (a, b, c)]
+def message(key: int, kind: int, source: int = 0, first: int = 0, a: np.ndarray | bytes = b"", b: np.ndarray | bytes = b"", c: np.ndarray | bytes = b"", level: int = 1) -> pa.RecordBatch:
+    packed = [x if isinstance(x, bytes) else zstandard.compress(np.ascontiguousarray(x).tobytes(), level) for x in (a, b, c)]
     columns = [pa.array([int(key)]), pa.array([kind], pa.int32()), pa.array([int(source)]), pa.array([int(first)]), *(pa.array([x], pa.binary()) for x in packed)]
     return pa.RecordBatch.from_arrays(columns, ["key", "kind", "source", "first", "a", "b", "c"])
 
@@ -59,7 +61,7 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         lengths = np.concatenate([x[2] for x in held])
-        return message(number, TEXTS, a=np.concatenate([x[1] for x in held]), b=np.concatenate([[0], np.cumsum(lengths)]), c=np.concatenate([x[0] for x in held]))
+        return message(number, TEXTS, a=np.concatenate([x[1] for x in held]), b=np.concatenate([[0], np.cumsum(lengths)]), c=np.concatenate([x[0] for x in held]), level=TEXT_LEVEL)
 
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
