@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterable
 
@@ -27,6 +28,10 @@ from ledgerlens.sources.tables import table_path
 
 #: How the vocabulary's pre-tokenizer splits texts into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same split for the standard library's faster matcher. It is right for texts without the characters
+#: of ``UNUSUAL``, where word characters are letters, the digits 0-9 and the underscore.
+SIMPLE_PATTERN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+UNUSUAL = re.compile("[^\x00-\x1b\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\u02af\u2010-\u2027\u20ac]")
 CACHED_WORDS = 1_000_000
 BATCH_TEXTS = 1000
 NEVER = np.int64(2**40)
@@ -162,16 +167,20 @@ class BytePairEncoder:
             guesses[i] = self.merge(words[i])
         return guesses
 
+    def plain_words(self, text: str) -> list[str]:
+        """The words of a text without regard to special tokens."""
+        return (self.pattern if UNUSUAL.search(text) else SIMPLE_PATTERN).findall(text)
+
     def split(self, text: str) -> list[str]:
         """The words of a text; special tokens stand alone."""
-        if self.marks is None or not self.marks.search(text):
-            return self.pattern.findall(text)
+        if not any(token in text for token in self.special):
+            return self.plain_words(text)
         out, end = [], 0
         for mark in self.marks.finditer(text):
-            out += self.pattern.findall(text[end : mark.start()])
+            out += self.plain_words(text[end : mark.start()])
             out.append(mark[0])
             end = mark.end()
-        return out + self.pattern.findall(text[end:])
+        return out + self.plain_words(text[end:])
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, as packed 32-bit integers."""

@@ -27,7 +27,7 @@ class WordCounter:
         self.tokens: dict[str, int] = {}
 
     def split(self, text: str) -> list[str]:
-        words = self.encoder.pattern.findall(text)
+        words = self.encoder.plain_words(text)
         new = list(set(words).difference(self.tokens))
         if new:
             if len(self.tokens) + len(new) > self.limit:

@@ -2,9 +2,10 @@ import os
 import random
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.bpe import decode_ids, encode_texts
+from ledgerlens.llm.bpe import SIMPLE_PATTERN, UNUSUAL, WORD_PATTERN, decode_ids, encode_texts
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR holds no vocabulary")
@@ -28,3 +29,10 @@ def test_ids_and_decoded_text_equal_the_tokenizers_library(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(docs, TOKENIZER), TOKENIZER).count() == 0
+
+
+def test_simple_pattern_splits_usual_characters_alike():
+    usual = [chr(c) for c in range(0x3000) if not UNUSUAL.search(chr(c))]
+    assert len(usual) > 600
+    text = "".join(f"{c}{c} {c}a 1{c}\n{c}'s  " for c in usual)
+    assert SIMPLE_PATTERN.findall(text) == regex.findall(WORD_PATTERN, text)
