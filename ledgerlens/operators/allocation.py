@@ -8,9 +8,8 @@ add up to the pool exactly. A pool whose weights sum to 0 gives every line 0.
 The per-pool figures (weight sum, remainder holder, line count, sum of
 rounded shares) are grouped aggregates, combined map-side before any
 shuffle, and are joined back to the lines. No window is partitioned by a pool
-key. Pools with very many lines (a hot customer or material) get their
-figures broadcast, with a size bound that follows from the line count, so
-their lines never shuffle; the remainder join is keyed by line id as well.
+key; adaptive execution splits the lines of a pool that is very large (a hot
+customer or material). The remainder join is keyed by line id as well.
 """
 
 from __future__ import annotations
@@ -31,34 +30,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return cond
 
 
-# Pools with at least this many lines have their per-pool figures broadcast.
-# There are at most (lines / HOT_POOL_ROWS) such pools, which bounds the
-# broadcast; every other pool has fewer lines than this, so no shuffle
-# partition of the join-back holds more than this many rows of one pool.
-HOT_POOL_ROWS = 10_000_000
-
-
-def join_pool_figures(
-    df: DataFrame, stats: DataFrame, pairs: Sequence[tuple[str, str]], hot_rows: int = HOT_POOL_ROWS
-) -> DataFrame:
-    """Left-join per-pool figures (one row per pool, with its line count ``_n``) onto pool lines.
-
-    Hot pools are split off: their figures are broadcast and their lines never
-    shuffle. Cold lines are joined by key as usual.
-    """
-    hot = stats.where(F.col("_n") >= hot_rows)
-    cold = stats.where(F.col("_n") < hot_rows)
-    marker = hot.select(*[F.col(r).alias(f"_hot{r}") for _, r in pairs], F.lit(True).alias("_is_hot"))
-    flagged = df.join(
-        F.broadcast(marker), _null_safe_on(df, marker, [(k, f"_hot{r}") for k, r in pairs]), "left"
-    ).drop(*[f"_hot{r}" for _, r in pairs])
-    hot_lines = flagged.where(F.col("_is_hot")).drop("_is_hot")
-    cold_lines = flagged.where(F.col("_is_hot").isNull()).drop("_is_hot")
-    joined_hot = hot_lines.join(F.broadcast(hot), _null_safe_on(hot_lines, hot, pairs), "left")
-    joined_cold = cold_lines.join(cold, _null_safe_on(cold_lines, cold, pairs), "left")
-    return joined_hot.unionByName(joined_cold).drop(*[r for _, r in pairs], "_n")
-
-
 def spread(
     df: DataFrame,
     pool_keys: Sequence[str],
@@ -66,7 +37,6 @@ def spread(
     weight_col: str,
     out_col: str = "share",
     id_col: str = "line_id",
-    hot_rows: int = HOT_POOL_ROWS,
     fixed_pools: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: each row's exact share of its pool.
@@ -82,18 +52,14 @@ def spread(
     stats = df.groupBy(*keys).agg(
         F.sum(F.col(weight_col)).alias("_wsum"),
         F.max(F.struct(F.abs(F.col(weight_col)).alias("a"), (-F.col(id_col)).alias("n"))).alias("_h"),
-        F.count(F.lit(1)).alias("_n"),
     )
     stats = stats.select(
         *[F.col(k).alias(r) for k, r in renamed],
         F.col("_wsum").cast("decimal(34,8)").alias("_wsum"),
         (-F.col("_h.n")).alias("_holder"),
-        "_n",
     )
-    if fixed_pools:
-        joined = df.join(F.broadcast(stats), _null_safe_on(df, stats, renamed), "left").drop(*[r for _, r in renamed], "_n")
-    else:
-        joined = join_pool_figures(df, stats, renamed, hot_rows)
+    figures = F.broadcast(stats) if fixed_pools else stats
+    joined = df.join(figures, _null_safe_on(df, stats, renamed), "left").drop(*[r for _, r in renamed])
     share = F.when(F.col("_wsum") != 0, muldiv8(F.col(amount_col), F.col(weight_col), F.col("_wsum"))).otherwise(
         F.lit(0).cast(AMOUNT)
     )

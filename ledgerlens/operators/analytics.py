@@ -207,15 +207,14 @@ def discount_total_reconcile(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_customers_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per period and material.
+def distinct_customers_approx(ledger: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per period and material.
 
-    ``rsd`` is the relative standard deviation of the sketch; the sketches are
-    merged map-side, so memory per group stays fixed whatever the group size.
+    The sketches are merged map-side, so memory per group stays fixed whatever
+    the group size; small groups are counted nearly exactly.
     """
-    return ledger.groupBy("period", "material_code").agg(
-        F.approx_count_distinct("customer_code", rsd).cast("double").alias("customers_estimate")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("customer_code", F.lit(log2_registers)))
+    return ledger.groupBy("period", "material_code").agg(sketch.cast("double").alias("customers_estimate"))
 
 
 def margin_rate_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:

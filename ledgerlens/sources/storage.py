@@ -18,6 +18,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -32,7 +33,7 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
         return root
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledger jobs")
 
@@ -54,6 +55,16 @@ def stage(df: DataFrame, path: str, schema: StructType | None = None) -> DataFra
     return reader.schema(schema or df.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or nothing if no such path exists; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish_version(
     df: DataFrame,
     table_root: str,

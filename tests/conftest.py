@@ -22,7 +22,7 @@ def spark():
     time.tzset()
     session = build_session("local[4]", "ledgerlens-tests", 4)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -37,6 +37,11 @@ def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf_medium() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")

@@ -6,7 +6,7 @@ from ledgerlens.plans import reporting as rp
 from tests.conftest import duck_rows
 
 
-@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir", "sf_medium"])
 def test_distinct_customers_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     exact = {

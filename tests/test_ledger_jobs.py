@@ -133,17 +133,14 @@ def test_clustered_layout_prunes_and_pushes_filters(spark, sf_small):
     assert sorted(written.columns) == sorted(LEDGER_COLUMNS)
 
 
-def test_hot_pool_split_gives_the_same_shares(spark, sf_small):
+def test_shares_of_every_pool_add_up_to_the_pool(spark, sf_small):
     from ledgerlens.operators.analytics import distinct_lines
 
     lines = distinct_lines(read_table(spark, sf_small, "ledger_lines")).withColumn("_w", F.coalesce("qty", F.lit(0)))
     pooled = lines.withColumn("_pool", F.lit(Decimal("1234.56789")).cast("decimal(24,8)"))
-    normal = {r.line_id: r.share for r in allocation.spread(pooled, ["material_code"], "_pool", "_w").collect()}
-    split = allocation.spread(pooled, ["material_code"], "_pool", "_w", hot_rows=50)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert {r.line_id: r.share for r in split.collect()} == normal
-    per_pool = split.groupBy("material_code").agg(F.sum("share").alias("s"), F.sum("_w").alias("w")).collect()
+    shares = allocation.spread(pooled, ["material_code"], "_pool", "_w")
+    assert shares.count() == lines.count()
+    per_pool = shares.groupBy("material_code").agg(F.sum("share").alias("s"), F.sum("_w").alias("w")).collect()
     assert all(r.s == Decimal("1234.56789") for r in per_pool if r.w != 0)
 
 
