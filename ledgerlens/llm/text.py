@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 import ledgerlens
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 CHUNK_TEXTS = 0xFFFF
 
 _RNG = np.random.Generator(np.random.PCG64(20240229))
