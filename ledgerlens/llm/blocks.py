@@ -21,7 +21,7 @@ from ledgerlens.llm.text import map_batches, sorted_groups, text_chunks
 
 BLOCK_BYTES = 4 << 20
 #: Compression of texts, which are written once and shuffled several times.
-TEXT_LEVEL = 5
+TEXT_LEVEL = 9
 
 #: What blocks and buckets send each other. ``key`` is the receiver, ``source`` the sender.
 MESSAGE = "key long, kind int, source long, first long, a binary, b binary, c binary"
