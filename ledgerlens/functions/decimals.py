@@ -103,6 +103,17 @@ def div8(a, b) -> Column:
     return F.when(b != 0, _from_unscaled(q, _negative(a, b)))
 
 
+def cross_div8(a, b, c, d, e) -> Column:
+    """Exact ``r8((a * b - c * d) / e)``; NULL when ``e`` is 0 or any input is NULL.
+
+    Like in :func:`muldiv8`, products beyond 10^22 raise an arithmetic overflow.
+    """
+    a, b, c, d, e = ((_c(x) * _e8()).cast(INT38) for x in (a, b, c, d, e))
+    n = a * b - c * d
+    q = _round_div(F.abs(n), F.abs(e))
+    return F.when(e != 0, _from_unscaled(q, _negative(n, e)))
+
+
 def mul8(a, b) -> Column:
     """Exact ``r8(a * b)`` for any two operands of scale <= 8.
 
@@ -141,13 +152,22 @@ def sum_amount(x) -> Column:
     return F.sum(z(x)).cast(AMOUNT)
 
 
-def previous_period(period) -> Column:
-    """The ``yyyy-MM`` period before ``period`` (January gives last December)."""
+def _shifted_period(period, months: int) -> Column:
     p = _c(period)
     first = F.try_to_date(F.concat(p, F.lit("-01")), "yyyy-MM-dd")
-    return F.when(is_period_text(p), F.date_format(F.add_months(first, -1), "yyyy-MM"))
+    return F.when(is_period_text(p), F.date_format(F.add_months(first, months), "yyyy-MM"))
+
+
+def previous_period(period) -> Column:
+    """The ``yyyy-MM`` period before ``period`` (January gives last December)."""
+    return _shifted_period(period, -1)
+
+
+def next_period(period) -> Column:
+    """The ``yyyy-MM`` period after ``period`` (December gives next January)."""
+    return _shifted_period(period, 1)
 
 
 def is_period_text(period) -> Column:
     """True when ``period`` is ``yyyy-MM`` text with a month from 01 to 12."""
-    return F.coalesce(_c(period).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.lit(False))
+    return F.coalesce(_c(period).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit(False))

@@ -47,6 +47,14 @@ def muldiv8(a: str, b: str, c: str) -> str:
     return f"(CASE WHEN {c} = 0 OR {c} IS NULL OR {a} IS NULL OR {b} IS NULL THEN NULL ELSE {_signed(q, neg)} END)"
 
 
+def cross_div8(a: str, b: str, c: str, d: str, e: str) -> str:
+    """Exact r8((a * b - c * d) / e); NULL when e is 0 or NULL."""
+    ua, ub, uc, ud, ue = (f"CAST({x} * 100000000 AS HUGEINT)" for x in (a, b, c, d, e))
+    n = f"({ua} * {ub} - {uc} * {ud})"
+    q = _round_div(f"abs({n})", f"abs({ue})")
+    return f"(CASE WHEN {e} = 0 OR {e} IS NULL THEN NULL ELSE {_signed(q, f'({n} < 0) <> ({e} < 0)')} END)"
+
+
 def r8(x: str) -> str:
     """Round an exact decimal to 8 places, ties away from zero."""
     return f"CAST(round({x}, 8) AS DECIMAL(24,8))"

@@ -133,6 +133,31 @@ def allocate_current_discount(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_group_totals(lines: DataFrame, keys: Sequence[str], offset_name: str, qty_name: str) -> DataFrame:
+    renamed = [(k, f"_group_{k}") for k in keys]
+    totals = lines.groupBy(*[F.col(k).alias(r) for k, r in renamed]).agg(
+        F.sum(z("offset_amount")).cast(AMOUNT).alias(offset_name), F.sum(weight_col()).cast(AMOUNT).alias(qty_name)
+    )
+    return lines.join(totals, _null_safe_on(lines, totals, renamed), "left").drop(*[r for _, r in renamed])
+
+
+def with_current_discount(lines: DataFrame) -> DataFrame:
+    """Add each line's share of its order's offsets (``cur_discount``), and the totals it rests on.
+
+    ``order_offset`` and ``order_qty`` are those of the line's order,
+    ``item_offset`` and ``item_qty`` those of its invoice and material. A line
+    with a NULL key is a group of its own.
+    """
+    alone = {
+        "_order_line": F.when(F.col("order_no").isNull(), F.col("line_id")),
+        "_item_line": F.when(F.col("invoice_id").isNull() | F.col("material_code").isNull(), F.col("line_id")),
+    }
+    keyed = lines.drop("cur_discount").withColumns(alone | {"_w": weight_col()})
+    keyed = _with_group_totals(keyed, ["order_no", "_order_line"], "order_offset", "order_qty")
+    keyed = _with_group_totals(keyed, ["invoice_id", "material_code", "_item_line"], "item_offset", "item_qty")
+    return spread(keyed, ["order_no", "_order_line"], "order_offset", "_w", "cur_discount").drop("_w", *alone)
+
+
 # ------------------------------------------------- cross-period discounts
 
 POOL_KEYS = ["period", "customer_code", "material_code", "kind"]

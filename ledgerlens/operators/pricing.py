@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.decimals import AMOUNT, mul8, mul_rate8, net, previous_period, z
+from ledgerlens.functions.decimals import AMOUNT, mul8, mul_rate8, net, previous_period, sum_amount, z
 
 GENERAL = "普药非新特药"
 SPECIALTY = "新特药"
@@ -73,7 +73,9 @@ def markup_revenue(lines: DataFrame) -> DataFrame:
     return with_markup(lines).select("line_id", "markup_amount", "markup_revenue")
 
 
-def with_two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = HOME_PROVINCES) -> DataFrame:
+def with_two_invoice_revenue(
+    lines: DataFrame, home_provinces: Sequence[str] = HOME_PROVINCES, keep_markup: bool = False
+) -> DataFrame:
     """Route markup revenue to home-region or out-of-province revenue and total both.
 
     Province names are compared after trimming; a NULL province is outside.
@@ -88,7 +90,7 @@ def with_two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = H
         }
     )
     out = out.withColumn("ti_revenue_total", (F.col("ti_home_revenue") + F.col("ti_outside_revenue")).cast(AMOUNT))
-    return out.drop("markup_amount", "markup_revenue")
+    return out if keep_markup else out.drop("markup_amount", "markup_revenue")
 
 
 def two_invoice_revenue(lines: DataFrame, home_provinces: Sequence[str] = HOME_PROVINCES) -> DataFrame:
@@ -234,6 +236,35 @@ def prior_month_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return gl.join(winners, cond, "left").drop("_w_period", "_w_material", "_w_customer")
 
 
+ADJUSTMENTS = ["revenue_adj", "base_revenue_adj", "markup_revenue_adj", "ti_outside_adj"]
+
+
+def general_line_revenue(lines: DataFrame, prices: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Per general source line: last month's base price, and its revenue with cross-period adjustments.
+
+    Revenue is split into the part at base price and the markup above it; the
+    markup is two-invoice revenue, at home or out of the province. A line
+    without a price last month counts as priced 0, without adjustments as adjusted by 0.
+    """
+    sums = adjustments.groupBy("source_id").agg(*[sum_amount(c).alias(c) for c in ADJUSTMENTS])
+    priced = prior_month_price(lines, prices)
+    out = priced.join(sums, priced["id"] == sums["source_id"], "left").withColumns({c: z(c) for c in ADJUSTMENTS})
+    out = with_base_amount(out).withColumn("base_revenue", net("base_amount", "vat_rate"))
+    out = with_two_invoice_revenue(out, keep_markup=True)
+    totals = {
+        "revenue": z("amount_ex_tax") + F.col("revenue_adj"),
+        "base_revenue_total": F.col("base_revenue") + F.col("base_revenue_adj"),
+        "markup_revenue_total": F.col("markup_revenue") + F.col("markup_revenue_adj"),
+        "ti_outside_total": F.col("ti_outside_revenue") + F.col("ti_outside_adj"),
+        "ti_revenue_total": F.col("ti_home_revenue") + F.col("ti_outside_revenue") + F.col("ti_outside_adj"),
+    }
+    return out.withColumns({name: total.cast(AMOUNT) for name, total in totals.items()}).select(
+        "id", "period", "unit_base_price", "revenue_adj", "revenue", "base_revenue", "base_revenue_adj", "base_revenue_total",
+        "markup_revenue", "markup_revenue_adj", "markup_revenue_total", "ti_outside_revenue", "ti_outside_adj", "ti_outside_total",
+        "ti_home_revenue", "ti_revenue_total",
+    )
+
+
 def customer_switch_price(
     lines: DataFrame, prices: DataFrame, switched_channels: Sequence[str] = SWITCHED_CHANNELS
 ) -> DataFrame:

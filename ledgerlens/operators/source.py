@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.decimals import AMOUNT, is_period_text, z
+from ledgerlens.operators.pricing import GENERAL
 from ledgerlens.sources.schemas import SOURCE_COLUMNS
 
 
@@ -66,9 +67,9 @@ def late_source_lines(source: DataFrame) -> DataFrame:
 
 
 def srcid_digits(srcid) -> Column:
-    """The source id as a number when it is ASCII digits after trimming blanks, else NULL."""
-    s = F.trim(F.col(srcid) if isinstance(srcid, str) else srcid)
-    digits = F.coalesce(s.rlike(r"^[0-9]+$"), F.lit(False))
+    """The source id as a number when it is ASCII digits after trimming ASCII blanks, else NULL."""
+    s = F.regexp_replace(srcid, r"^[ \t-\r]+|[ \t-\r]+\z", "")
+    digits = F.coalesce(s.rlike(r"^[0-9]+\z"), F.lit(False))
     stripped = F.regexp_replace(s, r"^0+(?=[0-9])", "")
     fits = F.length(stripped) <= 19
     return F.when(digits & fits, stripped.try_cast("decimal(20,0)"))
@@ -92,6 +93,26 @@ def source_link(lines: DataFrame, source: DataFrame) -> DataFrame:
     return joined.select("line_id", "source_id", "ledger_period", "source_period", "ledger_qty", "source_qty", "loaded_at")
 
 
+RESTATED_COLUMNS = ["qty", "unit_price_incl_tax", "vat_rate", "amount_incl_tax", "amount_ex_tax", "offset_amount"]
+
+
+def restated_ledger_lines(lines: DataFrame, source: DataFrame) -> DataFrame:
+    """General ledger lines whose source line was restated after they were booked, with its current values.
+
+    A source line was restated when it was loaded at two or more times.
+    """
+    latest = source.groupBy(F.col("id").alias("source_id")).agg(
+        F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("loaded_at"), F.max_by(F.struct(*RESTATED_COLUMNS), "loaded_at").alias("_v")
+    )
+    restated = latest.where(F.col("_first") < F.col("loaded_at"))
+    booked = lines.where(F.col("category") == GENERAL).select(
+        "line_id", "created_at", "revenue_adj", F.col("qty").alias("old_qty"), F.col("revenue").alias("old_revenue"), srcid_digits("srcid").alias("_key")
+    )
+    joined = booked.join(restated, booked["_key"] == restated["source_id"].cast("decimal(20,0)")).where(F.col("loaded_at") > F.col("created_at"))
+    revenue = (z("_v.amount_ex_tax") + z("revenue_adj")).cast(AMOUNT)
+    return joined.select("line_id", "source_id", "loaded_at", "old_qty", "old_revenue", "_v.*", revenue.alias("revenue"))
+
+
 def orphan_srcid_lines(lines: DataFrame, source: DataFrame) -> DataFrame:
     """Lines whose srcid cannot be followed to a source line, with the reason."""
     ids = source.select(F.col("id").cast("decimal(20,0)").alias("_id")).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.decimals import AMOUNT, z
-from ledgerlens.operators import allocation, analytics, ledger
+from ledgerlens.operators import allocation, analytics, ledger, source
 from ledgerlens.plans import stages as _stages_sql
 from ledgerlens.sources.schemas import LEDGER, LEDGER_COLUMNS
 from ledgerlens.sources.storage import new_run_dir, publish_version, read_current, replace_partitions, stage
@@ -112,6 +112,55 @@ def cross_period_run_job(spark: SparkSession, data_dir: str, period: str = DEFAU
     return cross_period_run(spark, _ledger(spark, data_dir), read_table(spark, data_dir, "discount_docs"), period, run_dir)
 
 
+def current_discount_run(ledger_df: DataFrame, period: str, run_dir: str) -> DataFrame:
+    """Spread the period's order offsets over their lines and write the shares back to the ledger.
+
+    Writes the results, the orders whose offset no line can take (their
+    quantities add up to 0) and the next ledger under ``run_dir``; returns the results.
+    """
+    lines = analytics.distinct_lines(ledger_df.where(F.col("period") == period))
+    total = (F.col("cur_discount") + z("topup_total") + z("cross_total")).cast(AMOUNT)
+    shared = allocation.with_current_discount(lines).withColumn("discount_total", total)
+    results = stage(
+        shared.select("line_id", "period", "category", "order_no", "order_offset", "order_qty", "item_offset", "item_qty", "cur_discount", "discount_total"),
+        f"{run_dir}/results",
+    )
+    left = results.where((F.col("order_qty") == 0) & (F.col("order_offset") != 0))
+    by_order = left.groupBy("order_no", F.when(F.col("order_no").isNull(), F.col("line_id")).alias("line_id"), "order_offset")
+    by_order.agg(F.count(F.lit(1)).alias("lines")).write.mode("errorifexists").parquet(f"{run_dir}/unallocated_orders")
+    write_ledger_version(ledger.apply_updates(ledger_df, results, ["cur_discount", "discount_total"], F.col("period") == period), f"{run_dir}/ledger")
+    return results
+
+
+# Published names of the order totals and of the invoice and material totals.
+DISCOUNT_TOTAL_NAMES = {
+    "order_offset": "dingdanchongdijine",
+    "order_qty": "dingdanshuliang",
+    "item_offset": "fpwlhzchongdijine",
+    "item_qty": "fpwlhzshuliang",
+}
+
+
+def current_discount_run_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """A period's current discounts per line with the totals they rest on, written back onto the ledger."""
+    results = current_discount_run(_ledger(spark, data_dir), period, new_run_dir(spark, "current_discount_run"))
+    return results.drop("order_no").withColumnsRenamed(DISCOUNT_TOTAL_NAMES)
+
+
+def ledger_restatement_run(ledger_df: DataFrame, source_lines: DataFrame, run_dir: str) -> DataFrame:
+    """Carry restated source lines into the ledger; returns one row per changed line."""
+    changes = stage(source.restated_ledger_lines(analytics.distinct_lines(ledger_df), source_lines), f"{run_dir}/results")
+    nxt = ledger.apply_updates(ledger_df, changes, [*source.RESTATED_COLUMNS, "revenue"], F.lit(True))
+    write_ledger_version(nxt, f"{run_dir}/ledger")
+    return changes
+
+
+def ledger_restatement_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General ledger lines that take the quantity and amounts of a source line restated after booking."""
+    run_dir = new_run_dir(spark, "ledger_restatement_run")
+    return ledger_restatement_run(_ledger(spark, data_dir), read_table(spark, data_dir, "source_lines"), run_dir)
+
+
 def replace_ledger_period(rows: DataFrame, table_path: str, staging_path: str) -> None:
     """Replace the partitions of a ledger kept at ``table_path`` that ``rows`` fall in."""
     replace_partitions(
@@ -222,3 +271,28 @@ SELECT l.line_id, l.period, l.category,
 FROM ledger_lines l LEFT JOIN r ON l.line_id = r.line_id
 """
 )
+
+_DISCOUNTS = _stages_sql.spread_sql("o", "ok", "order_offset", "_w", "share")
+
+CURRENT_DISCOUNT_RUN_SQL = f"""
+WITH {_P_LINES},
+k AS (SELECT *, coalesce(qty, 0) AS _w, coalesce('o' || order_no, 'l' || line_id) AS ok,
+             CASE WHEN invoice_id IS NULL OR material_code IS NULL THEN line_id END AS ik FROM lines),
+o AS (SELECT *, CAST(sum(coalesce(offset_amount, 0)) OVER (PARTITION BY ok) AS DECIMAL(24,8)) AS order_offset,
+             CAST(sum(_w) OVER (PARTITION BY ok) AS DECIMAL(24,8)) AS order_qty,
+             CAST(sum(coalesce(offset_amount, 0)) OVER (PARTITION BY invoice_id, material_code, ik) AS DECIMAL(24,8)) AS item_offset,
+             CAST(sum(_w) OVER (PARTITION BY invoice_id, material_code, ik) AS DECIMAL(24,8)) AS item_qty FROM k)
+SELECT line_id, period, category, order_offset, order_qty, item_offset, item_qty, share,
+       CAST(share + coalesce(topup_total, 0) + coalesce(cross_total, 0) AS DECIMAL(24,8)) FROM {_DISCOUNTS}
+"""
+
+LEDGER_RESTATEMENT_RUN_SQL = """
+WITH cur AS (SELECT *, min(loaded_at) OVER (PARTITION BY id) AS first_load FROM source_lines
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1),
+l AS (SELECT * FROM ledger_lines WHERE category = '普药非新特药' AND regexp_full_match(trim(srcid), '[0-9]+')
+      QUALIFY row_number() OVER (PARTITION BY line_id) = 1)
+SELECT l.line_id, cur.id, cur.loaded_at, l.qty, l.revenue, cur.qty, cur.unit_price_incl_tax, cur.vat_rate, cur.amount_incl_tax,
+       cur.amount_ex_tax, cur.offset_amount, CAST(coalesce(cur.amount_ex_tax, 0) + coalesce(l.revenue_adj, 0) AS DECIMAL(24,8))
+FROM l JOIN cur ON TRY_CAST(trim(l.srcid) AS HUGEINT) = cur.id
+WHERE cur.first_load < cur.loaded_at AND cur.loaded_at > l.created_at
+"""

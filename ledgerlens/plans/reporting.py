@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions import duck as q
-from ledgerlens.operators import analytics, report
-from ledgerlens.sources.tables import ledger_scan, table_path
+from ledgerlens.operators import analytics, comparison, report
+from ledgerlens.sources.tables import ledger_scan, read_table, table_path
 
 REPORT_VIEW = "profitability_report"
 
@@ -67,6 +67,16 @@ def monthly_profit_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_profit_trend(_lines(spark, data_dir))
 
 
+def forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's last forecast against the stored results, in revenue, cost and profit per material."""
+    return comparison.forecast_accuracy(read_table(spark, data_dir, "forecast_lines"), _lines(spark, data_dir))
+
+
+def profit_change_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each material's profit change from the month before by volume, price, unit cost and expenses."""
+    return comparison.profit_change_drivers(_lines(spark, data_dir))
+
+
 def loss_making_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose profit is below zero, voided lines left out."""
     return analytics.loss_making_lines(_lines(spark, data_dir))
@@ -252,6 +262,38 @@ SELECT line_id, period, stored, recomputed, CAST(stored - recomputed AS DECIMAL(
 FROM x WHERE stored IS NULL OR stored <> recomputed
 """
 
+_PROFIT = " - ".join(f"coalesce({c}, 0)" for c in (
+    "revenue", "cogs", "selling_expense", "surtax", "admin_expense", "rd_expense", "finance_expense"))
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {_LINES},
+last AS (SELECT * FROM forecast_lines QUALIFY run_at = max(run_at) OVER (PARTITION BY period)),
+f AS (SELECT period, material_code, sum(coalesce(revenue, 0)) AS r, sum(coalesce(cogs, 0)) AS c, sum({_PROFIT}) AS p FROM last GROUP BY ALL),
+a AS (SELECT period, material_code, sum(coalesce(revenue, 0)) AS r, sum(coalesce(cogs, 0)) AS c, sum({_PROFIT}) AS p
+      FROM lines WHERE period IN (SELECT period FROM forecast_lines) GROUP BY ALL),
+b AS (SELECT coalesce(f.period, a.period) AS period, CASE WHEN f.period IS NULL THEN a.material_code ELSE f.material_code END AS material_code,
+             {q.d('coalesce(f.r, 0)')} AS fr, {q.d('coalesce(a.r, 0)')} AS ar, {q.d('coalesce(f.c, 0)')} AS fc,
+             {q.d('coalesce(a.c, 0)')} AS ac, {q.d('coalesce(f.p, 0)')} AS fp, {q.d('coalesce(a.p, 0)')} AS ap
+      FROM f FULL JOIN a ON f.period = a.period AND f.material_code IS NOT DISTINCT FROM a.material_code)
+SELECT period, material_code, fr, ar, {q.d('ar - fr')}, {q.div8(q.d('ar - fr'), 'ar')}, fc, ac, {q.d('ac - fc')}, fp, ap, {q.d('ap - fp')} FROM b
+"""
+
+PROFIT_CHANGE_DRIVERS_SQL = f"""
+WITH {_LINES},
+g AS (SELECT period, material_code, {q.d('sum(coalesce(qty, 0))')} AS q, {q.d('sum(coalesce(revenue, 0))')} AS r,
+             {q.d('sum(coalesce(cogs, 0))')} AS c, {q.d(f'sum({_PROFIT})')} AS p FROM lines GROUP BY ALL),
+months AS (SELECT DISTINCT period, {q.prev_period('period')} AS before FROM lines),
+keys AS (SELECT DISTINCT m.period, m.before, g.material_code FROM months m JOIN g ON g.period IN (m.period, m.before)
+         WHERE m.before IN (SELECT period FROM lines)),
+v AS (SELECT k.period, k.material_code, coalesce(a.q, 0) AS q0, coalesce(a.r, 0) AS r0, coalesce(a.c, 0) AS c0, coalesce(a.p, 0) AS p0,
+             coalesce(b.q, 0) AS q1, coalesce(b.r, 0) AS r1, coalesce(b.c, 0) AS c1, coalesce(b.p, 0) AS p1
+      FROM keys k LEFT JOIN g a ON a.period = k.before AND a.material_code IS NOT DISTINCT FROM k.material_code
+                  LEFT JOIN g b ON b.period = k.period AND b.material_code IS NOT DISTINCT FROM k.material_code),
+e AS (SELECT *, {q.cross_div8('p0', 'q1', 'p0', 'q0', 'q0')} AS volume, {q.cross_div8('r1', 'q0', 'q1', 'r0', 'q0')} AS price,
+             {q.cross_div8('q1', 'c0', 'c1', 'q0', 'q0')} AS cost FROM v)
+SELECT period, material_code, p0, p1, {q.d('p1 - p0')}, volume, price, cost, {q.d('p1 - p0 - volume - price - cost')} FROM e
+"""
+
 MARGIN_RATE_TREND_SQL = f"""
 WITH {_LINES},
 g AS (SELECT material_code, period, count(*) AS lines,

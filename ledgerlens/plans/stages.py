@@ -93,6 +93,12 @@ def prior_month_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("id", "period", "price_period", "price_id", "unit_base_price")
 
 
+def general_line_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current general source line's base price of last month and its revenue, with cross-period adjustments."""
+    tables = [read_table(spark, data_dir, name) for name in ("base_prices", "revenue_adjustments")]
+    return pricing.general_line_revenue(_current_source(spark, data_dir), *tables)
+
+
 def customer_switch_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """General lines priced from last month by customer, or by customer group on switched channels."""
     priced = pricing.customer_switch_price(_current_source(spark, data_dir), read_table(spark, data_dir, "base_prices"))
@@ -250,7 +256,7 @@ _WINNERS = """win AS (SELECT * FROM base_prices WHERE unit_base_price IS NOT NUL
                                          ORDER BY effective_date DESC NULLS LAST, price_id DESC) = 1)"""
 
 
-def _spread_sql(src: str, keys: str, pool: str, weight: str, out: str) -> str:
+def spread_sql(src: str, keys: str, pool: str, weight: str, out: str) -> str:
     """Exact pro-rata spread with the remainder on the largest |weight|, then lowest line_id."""
     return f"""(SELECT *, CAST(_sh + CASE WHEN _rn = 1 AND _ws <> 0 THEN {pool} - sum(_sh) OVER (PARTITION BY {keys})
                                       ELSE 0 END AS DECIMAL(24,8)) AS {out}
@@ -327,6 +333,23 @@ FROM gl LEFT JOIN win
  AND win.customer_code = gl.customer_code
 """
 
+GENERAL_LINE_REVENUE_SQL = f"""
+WITH {_CUR}, {_GENERAL}, {_WINNERS},
+adj AS (SELECT source_id, sum(coalesce(revenue_adj, 0)) AS ra, sum(coalesce(base_revenue_adj, 0)) AS ba,
+               sum(coalesce(markup_revenue_adj, 0)) AS ma, sum(coalesce(ti_outside_adj, 0)) AS oa
+        FROM revenue_adjustments GROUP BY source_id),
+p AS (SELECT gl.*, win.unit_base_price, {q.d('coalesce(ra, 0)')} AS ra, {q.d('coalesce(ba, 0)')} AS ba,
+             {q.d('coalesce(ma, 0)')} AS ma, {q.d('coalesce(oa, 0)')} AS oa
+      FROM gl LEFT JOIN win ON win.period = {q.prev_period('gl.period')} AND win.material_code = gl.material_code
+                           AND win.customer_code = gl.customer_code
+      LEFT JOIN adj ON adj.source_id = gl.id),
+m AS (SELECT *, {q.net(_BASE, 'vat_rate')} AS br, {q.net(_MARKUP_AMOUNT, 'vat_rate')} AS mr FROM p),
+t AS (SELECT *, {q.d(f'CASE WHEN {_HOME} THEN mr ELSE 0 END')} AS home, {q.d(f'CASE WHEN {_HOME} THEN 0 ELSE mr END')} AS outside FROM m)
+SELECT id, period, unit_base_price, ra, {q.d('coalesce(amount_ex_tax, 0) + ra')}, br, ba, {q.d('br + ba')},
+       mr, ma, {q.d('mr + ma')}, outside, oa, {q.d('outside + oa')}, home, {q.d('home + outside + oa')}
+FROM t
+"""
+
 CUSTOMER_SWITCH_PRICE_SQL = f"""
 WITH {_CUR}, {_GENERAL},
 cand AS (SELECT * FROM base_prices WHERE unit_base_price IS NOT NULL),
@@ -377,7 +400,7 @@ _CUR_POOL = f"""cp AS (
 
 ALLOCATE_CURRENT_DISCOUNT_SQL = f"""
 WITH {_LINES}, {_CUR_POOL},
-s AS {_spread_sql('cp', '_pk', '_pool', '_w', 'cur_discount')},
+s AS {spread_sql('cp', '_pk', '_pool', '_w', 'cur_discount')},
 n AS (SELECT *, {q.net('cur_discount', 'vat_rate')} AS cur_ex FROM s)
 SELECT line_id, order_no, cur_discount, cur_ex AS cur_discount_ex_tax,
        CAST({q.net(_BASE, 'vat_rate')} - cur_ex AS DECIMAL(24,8)) AS base_revenue_pre_cross
@@ -410,7 +433,7 @@ asg AS (
   FROM lines l JOIN pools p
     ON l.period = p.period AND l.customer_code = p.customer_code
    AND (p.material_code IS NULL OR l.material_code = p.material_code)),
-sh AS {_spread_sql('asg', 'pp, pc, pm, kind', 'pool_amount', '_w', 'share')},
+sh AS {spread_sql('asg', 'pp, pc, pm, kind', 'pool_amount', '_w', 'share')},
 per AS (
   SELECT line_id,
          sum(CASE WHEN kind = 'cross' AND scope = 'direct' THEN share ELSE 0 END) AS cross_direct,
@@ -435,7 +458,7 @@ FROM t
 """
 
 _FREIGHT = f"""fl AS (SELECT l.*, r.freight_pool, coalesce(l.qty, 0) AS _w FROM lines l LEFT JOIN period_rates r ON l.period = r.period),
-fs AS (SELECT * FROM {_spread_sql('(SELECT * FROM fl WHERE freight_pool IS NOT NULL)', 'period', 'freight_pool', '_w', 'freight_alloc')}
+fs AS (SELECT * FROM {spread_sql('(SELECT * FROM fl WHERE freight_pool IS NOT NULL)', 'period', 'freight_pool', '_w', 'freight_alloc')}
        UNION ALL BY NAME
        SELECT * FROM fl WHERE freight_pool IS NULL)"""
 
@@ -509,7 +532,7 @@ se AS (
          r.routine_rate AS rr, coalesce(fee.qty, 0) AS _w
   FROM fee LEFT JOIN mc ON fee.period = mc.period AND fee.material_code = mc.material_code
            LEFT JOIN period_rates r ON fee.period = r.period),
-sp AS {_spread_sql('se', 'period, material_code', '_pool', '_w', 'rs')},
+sp AS {spread_sql('se', 'period, material_code', '_pool', '_w', 'rs')},
 o AS (SELECT *, CASE WHEN listed THEN {q.r8('sales_rev * rr')} ELSE CAST(0 AS DECIMAL(24,8)) END AS ro FROM sp)
 SELECT line_id,
        CASE WHEN category = '新特药' THEN NULL ELSE rs END AS routine_subledger,

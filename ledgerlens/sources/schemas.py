@@ -125,6 +125,18 @@ MATERIAL_COSTS = _struct(
     + [("agri_share", R), ("agri_rate", R), ("routine_listed", BooleanType())]
 )
 
+FORECAST_LINES = _struct(
+    [("forecast_id", LongType()), ("run_at", TimestampType()), ("line_id", LongType())]
+    + _texts("period", "category", "material_code")
+    + _amounts("revenue", "cogs", "selling_expense", "surtax", "admin_expense", "rd_expense", "finance_expense")
+)
+
+REVENUE_ADJUSTMENTS = _struct(
+    [("adjustment_id", LongType()), ("source_id", LongType())]
+    + _amounts("revenue_adj", "base_revenue_adj", "markup_revenue_adj", "ti_outside_adj")
+    + [("entered_at", TimestampType())]
+)
+
 TABLES: dict[str, StructType] = {
     "ledger_lines": LEDGER,
     "source_lines": SOURCE,
@@ -134,6 +146,8 @@ TABLES: dict[str, StructType] = {
     "fee_overrides": FEE_OVERRIDES,
     "period_rates": PERIOD_RATES,
     "material_costs": MATERIAL_COSTS,
+    "forecast_lines": FORECAST_LINES,
+    "revenue_adjustments": REVENUE_ADJUSTMENTS,
 }
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import allocation, ledger
+from ledgerlens.operators.source import RESTATED_COLUMNS
 from ledgerlens.plans import ledger_jobs as lj
-from ledgerlens.sources.schemas import LEDGER_COLUMNS
-from ledgerlens.sources.storage import new_run_dir
+from ledgerlens.sources.schemas import LEDGER, LEDGER_COLUMNS
+from ledgerlens.sources.storage import new_run_dir, read_current
 from ledgerlens.sources.tables import ledger_scan, read_table, table_path
-from tests.conftest import assert_same_rows, norm
+from tests.conftest import assert_same_rows, norm, norm_rows
 
 PAIRS = [
     (lj.ledger_lookup_job, lj.LEDGER_LOOKUP_SQL),
@@ -22,6 +23,8 @@ PAIRS = [
     (lj.clustered_ledger_write_job, lj.CLUSTERED_LEDGER_WRITE_SQL),
     (lj.cross_period_run_job, lj.CROSS_PERIOD_RUN_SQL),
     (lj.update_shared_job, lj.UPDATE_SHARED_SQL),
+    (lj.current_discount_run_job, lj.CURRENT_DISCOUNT_RUN_SQL),
+    (lj.ledger_restatement_run_job, lj.LEDGER_RESTATEMENT_RUN_SQL),
 ]
 
 
@@ -53,6 +56,33 @@ def test_cross_period_shares_conserve_each_reached_pool(spark, sf_small):
     assert got == want
 
 
+def _written_ledger(spark, run_dir):
+    return read_current(spark, f"{run_dir}/ledger", LEDGER)
+
+
+@pytest.mark.parametrize("job", ["current discounts", "restatements"])
+def test_ledger_runs_change_only_their_fields_and_repeat(spark, sf_small, job):
+    source = read_table(spark, sf_small, "source_lines")
+    before = ledger_scan(spark, table_path(sf_small, "ledger_lines"))
+
+    def run(ledger_df, run_dir):
+        if job == "restatements":
+            return lj.ledger_restatement_run(ledger_df, source, run_dir)
+        return lj.current_discount_run(ledger_df, "2026-03", run_dir)
+
+    first, second = new_run_dir(spark, "test_run"), new_run_dir(spark, "test_run")
+    changed = run(before, first)
+    after = _written_ledger(spark, first)
+    run(after, second)
+    assert norm_rows(_written_ledger(spark, second).collect()) == norm_rows(after.collect())
+    fields = [*RESTATED_COLUMNS, "revenue"] if job == "restatements" else ["cur_discount", "discount_total"]
+    assert norm_rows(after.drop(*fields).collect()) == norm_rows(before.drop(*fields).collect())
+    untouched = [df.join(changed.select("line_id"), "line_id", "left_anti") for df in (after, before)]
+    assert norm_rows(untouched[0].collect()) == norm_rows(untouched[1].collect())
+    stored = after.select("line_id", *fields).distinct()
+    assert norm_rows(stored.join(changed.select("line_id"), "line_id", "left_semi").collect()) == norm_rows(changed.select("line_id", *fields).collect())
+
+
 def test_write_back_is_repeatable(spark, sf_small):
     led = ledger_scan(spark, table_path(sf_small, "ledger_lines"))
     docs = read_table(spark, sf_small, "discount_docs")

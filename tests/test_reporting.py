@@ -25,6 +25,8 @@ PAIRS = [
     (rp.duplicate_ledger_lines_job, rp.DUPLICATE_LEDGER_LINES_SQL),
     (rp.discount_total_reconcile_job, rp.DISCOUNT_TOTAL_RECONCILE_SQL),
     (rp.margin_rate_trend_job, rp.MARGIN_RATE_TREND_SQL),
+    (rp.forecast_accuracy_job, rp.FORECAST_ACCURACY_SQL),
+    (rp.profit_change_drivers_job, rp.PROFIT_CHANGE_DRIVERS_SQL),
 ]
 
 
