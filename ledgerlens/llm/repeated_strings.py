@@ -69,39 +69,50 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return at, hashes[at] >> np.uint64(16)
 
 
+def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the hashes by bucket, then value, and whether each in that order differs from the one before."""
+    order = np.lexsort((hashes, hashes % np.uint64(buckets)))
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    return order, new
+
+
 def send_hashes(length: int, buckets: int):
-    """Each block tells every bucket its anchors' hashes, and which of them several of its documents have."""
+    """Each block tells every bucket its anchors' hashes, and which of them several of its documents have.
+
+    A bucket's hashes go as the steps from one to the next, all lowest bytes
+    first, so that the high bytes, which are nearly all 0, take no space.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 data, offsets, ids = texts_of(row)
                 at, hashes = find_anchors(data, offsets, length)
-                own = ids[np.searchsorted(offsets, at, "right") - 1]
-                order = np.lexsort((own, hashes, hashes % np.uint64(buckets)))
-                hashes, own = hashes[order], own[order]
-                starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
-                several = own[starts] != own[np.concatenate([starts[1:], [len(own)]]).astype(np.int64) - 1] if len(hashes) else np.zeros(0, bool)
-                hashes = hashes[starts]
+                if not len(at):
+                    continue
+                order, new = by_bucket(hashes, buckets)
+                own = ids[np.searchsorted(offsets, at, "right") - 1][order]
+                starts = np.flatnonzero(new)
+                several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
+                hashes = hashes[order[starts]]
                 bounds = np.searchsorted(hashes % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
                 for bucket in np.flatnonzero(np.diff(bounds)).tolist():
                     part = slice(bounds[bucket], bounds[bucket + 1])
-                    low = hashes[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-                    yield message(bucket, REPEATED, row["key"], a=low, b=np.packbits(several[part]))
+                    steps = np.diff(hashes[part] // np.uint64(buckets), prepend=np.uint64(0))
+                    yield message(bucket, REPEATED, row["key"], bounds[bucket], a=steps.view(np.uint8).reshape(-1, 8).T, b=np.packbits(several[part]))
 
     return run
 
 
 def match_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket tells each block which of its hashes another document has too."""
+    """A bucket tells each block which of its hashes another document has too, with one bit for each."""
     for _, rows in received(batches):
         parts, several = [], []
         for row in rows[REPEATED]:
-            six = np.frombuffer(row["a"], np.uint8).reshape(-1, 6)
-            wide = np.zeros((len(six), 8), np.uint8)
-            wide[:, :6] = six
-            parts.append(wide.view(np.uint64)[:, 0])
-            several.append(np.unpackbits(unpack(row["b"], np.uint8), count=len(six)).astype(bool))
+            steps = np.ascontiguousarray(unpack(row["a"], np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+            parts.append(np.cumsum(steps))
+            several.append(np.unpackbits(unpack(row["b"], np.uint8), count=len(steps)).astype(bool))
         hashes = np.concatenate(parts)
         order = np.argsort(hashes, kind="stable")
         same = hashes[order[1:]] == hashes[order[:-1]]
@@ -110,10 +121,22 @@ def match_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated[order[:-1][same]] = True
         end = 0
         for row, part in zip(rows[REPEATED], parts):
-            found = part[repeated[end : end + len(part)]]
+            found = repeated[end : end + len(part)]
             end += len(part)
-            if len(found):
-                yield message(row["source"], REPEATED, a=found)
+            if found.any():
+                yield message(row["source"], REPEATED, 0, row["first"], a=np.packbits(found))
+
+
+def repeated_anchors(hashes: np.ndarray, buckets: int, answers: list[dict]) -> np.ndarray:
+    """Which anchors of a block have a hash that another document has too, by the answers of the buckets."""
+    order, new = by_bucket(hashes, buckets)
+    repeated = np.zeros(np.count_nonzero(new) + 7, bool)
+    for row in answers:
+        bits = np.unpackbits(unpack(row["a"], np.uint8)).astype(bool)
+        repeated[row["first"] : row["first"] + len(bits)] |= bits
+    known = np.empty(len(hashes), bool)
+    known[order] = repeated[np.cumsum(new) - 1]
+    return known
 
 
 def contexts(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -155,9 +178,7 @@ def send_runs(length: int, buckets: int):
                 continue
             data, offsets, ids = texts_of(rows[TEXTS][0])
             at, hashes = find_anchors(data, offsets, length)
-            repeated = np.sort(np.concatenate([unpack(r["a"], np.uint64) for r in rows[REPEATED]]))
-            near = np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)
-            known = repeated[near] == hashes
+            known = repeated_anchors(hashes, buckets, rows[REPEATED])
             at, hashes = at[known], hashes[known]
             suffixes = contexts(data, offsets, at, length)
             bucket = hashes % np.uint64(buckets)
