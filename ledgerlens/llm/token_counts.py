@@ -8,6 +8,8 @@ did before. Then the sums on the way to the root are updated.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,10 @@ from ledgerlens.llm.bpe import BytePairEncoder, shared_encoder
 from ledgerlens.llm.text import extend
 
 GROUP_WORDS = 32
+#: Characters of documents whose new words are encoded together.
+RUN_CHARS = 1 << 20
+#: So many new words or fewer are merged one by one, which is quicker than to check guesses in numpy.
+FEW_WORDS = 16
 
 
 class WordCounter:
@@ -26,40 +32,42 @@ class WordCounter:
         self.encoder, self.limit = encoder, limit
         self.tokens: dict[str, int] = {}
 
-    def split(self, text: str) -> list[str]:
-        words = self.encoder.plain_words(text)
-        new = list(set(words).difference(self.tokens))
+    def _learn(self, words: list[str]) -> None:
+        raw = [w.encode() for w in words]
+        encoded = self.encoder.encode_words(raw) if len(words) > FEW_WORDS else map(self.encoder.merge, raw)
+        self.tokens.update(zip(words, map(len, encoded), strict=True))
+
+    def split(self, texts: list[str]) -> list[tuple[list[str], list[int]]]:
+        """The words of each text, and the number of tokens of each word."""
+        split = [self.encoder.plain_words(t) for t in texts]
+        new = set().union(*split).difference(self.tokens)
+        if len(self.tokens) + len(new) > self.limit:
+            self.tokens.clear()
+            new = set().union(*split)
         if new:
-            if len(self.tokens) + len(new) > self.limit:
-                self.tokens.clear()
-                new = list(set(words))
-            self.tokens.update(zip(new, map(len, self.encoder.encode_words([w.encode() for w in new])), strict=True))
-        return words
-
-    def count(self, words: list[str]) -> int:
-        return sum(map(self.tokens.__getitem__, words))
+            self._learn(list(new))
+        return [(words, list(map(self.tokens.__getitem__, words))) for words in split]
 
 
 class TokenTree:
     """The text of a document in groups of whole words, and a tree of their numbers of characters and tokens."""
 
-    def __init__(self, text: str, counter: WordCounter):
+    def __init__(self, words: list[str], tokens: list[int], counter: WordCounter):
         self.counter = counter
         #: Characters encoded by edits so far.
         self.encoded = 0
-        self._build(text)
-
-    def _build(self, text: str) -> None:
-        words = self.counter.split(text)
-        groups = [words[i : i + GROUP_WORDS] for i in range(0, len(words), GROUP_WORDS)] or [[]]
-        self.texts = ["".join(g) for g in groups]
-        self.size = 1 << (len(groups) - 1).bit_length()
-        self.built_chars = len(text)
+        self._build(words, tokens)
+
+    def _build(self, words: list[str], tokens: list[int]) -> None:
+        firsts = range(0, max(len(words), 1), GROUP_WORDS)
+        self.texts = ["".join(words[i : i + GROUP_WORDS]) for i in firsts]
+        self.size = 1 << (len(firsts) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
-        self.chars[self.size : self.size + len(groups)] = map(len, self.texts)
-        self.tokens[self.size : self.size + len(groups)] = map(self.counter.count, groups)
+        self.chars[self.size : self.size + len(firsts)] = map(len, self.texts)
+        self.tokens[self.size : self.size + len(firsts)] = [sum(tokens[i : i + GROUP_WORDS]) for i in firsts]
         for node in range(self.size - 1, 0, -1):
             self._sum(node)
+        self.built_chars = self.chars[1]
 
     def _sum(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
@@ -93,7 +101,7 @@ class TokenTree:
         region = region[: start - offset] + text + region[end - offset :]
         while True:
             ahead = next((g for g in range(last + 1, len(self.texts)) if self.texts[g]), None)
-            words = self.counter.split(region + (self.texts[ahead] if ahead else ""))
+            [(words, tokens)] = self.counter.split([region + (self.texts[ahead] if ahead else "")])
             self.encoded += len(region)
             count = size = 0
             while size < len(region):
@@ -103,17 +111,29 @@ class TokenTree:
                 break
             region += self.texts[ahead]
             last = ahead
-        self._set(first, region, self.counter.count(words[:count]))
+        self._set(first, region, sum(tokens[:count]))
         for group in range(first + 1, last + 1):
             if self.texts[group]:
                 self._set(group, "", 0)
         if len(region) > max(4096, self.built_chars // 4):
-            self._build("".join(self.texts))
+            self._build(*self.counter.split(["".join(self.texts)])[0])
 
     def count(self) -> int:
         return self.tokens[1]
 
 
+def runs(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts, each of about ``RUN_CHARS`` characters or a single longer text."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > RUN_CHARS:
+            yield first, i
+            first, size = i, 0
+        size += len(text)
+    if texts:
+        yield first, len(texts)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens_before``, ``n_tokens`` and ``n_encoded`` to documents with ``text`` and ``edits``.
 
@@ -129,14 +149,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def results(rows: pa.Array) -> list[pa.Array]:
         if not counters:
             counters.append(WordCounter(encoder()))
+        texts = [t or "" for t in rows.field("text").to_pylist()]
+        edits = rows.field("edits").to_pylist()
         out = []
-        for text, edits in zip(rows.field("text").to_pylist(), rows.field("edits").to_pylist()):
-            tree = TokenTree(text or "", counters[0])
-            before = tree.count()
-            for edit in edits or ():
-                if edit is not None:
-                    tree.edit(edit["start"] or 0, edit["length"] or 0, edit["text"] or "")
-            out.append((before, tree.count(), tree.encoded))
+        for first, last in runs(texts):
+            for (words, tokens), changes in zip(counters[0].split(texts[first:last]), edits[first:last], strict=True):
+                tree = TokenTree(words, tokens, counters[0])
+                before = tree.count()
+                for edit in changes or ():
+                    if edit is not None:
+                        tree.edit(edit["start"] or 0, edit["length"] or 0, edit["text"] or "")
+                out.append((before, tree.count(), tree.encoded))
         columns = np.array(out, np.int64).reshape(-1, 3)
         return [pa.array(np.ascontiguousarray(columns[:, i])) for i in range(3)]
 
