@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions import duck as q
-from ledgerlens.operators import analytics, comparison, report
+from ledgerlens.operators import analytics, comparison, line_report, report
 from ledgerlens.sources.tables import ledger_scan, read_table, table_path
 
 REPORT_VIEW = "profitability_report"
@@ -32,6 +32,13 @@ def profitability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep
 
 
+def line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger line once, with all stored and derived figures under their display labels, in report order."""
+    names = ("discount_docs", "period_rates", "material_costs", "fee_overrides", "revenue_adjustments")
+    lines = line_report.line_report(_lines(spark, data_dir), *[read_table(spark, data_dir, name) for name in names])
+    return report.label_columns(lines, line_report.LINE_REPORT_LABELS)
+
+
 def ledger_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger under its declared schema."""
     return _ledger(spark, data_dir)
