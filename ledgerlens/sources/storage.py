@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +45,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/ledgerlens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+def stage(df: DataFrame, path: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once and read it back, cutting the lineage.
 
     The result is computed a single time even when several later steps use it,
     and a lost executor re-reads committed files instead of recomputing.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     reader = df.sparkSession.read
     return reader.schema(schema or df.schema).parquet(path)
 
