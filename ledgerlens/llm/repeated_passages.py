@@ -1,7 +1,8 @@
 """Remove repeated passages by hashing sentences and lines.
 
-A text is cut into units at line breaks and at the ends of sentences. Units
-with the same words are equal, whatever their case, spacing and punctuation.
+A text is cut into units at line breaks and at the ends of sentences, which are
+``.``, ``!`` and ``?`` unless a letter or digit follows. Units with the same
+words are equal, whatever their case, spacing and punctuation.
 Of equal units the first one stays, by document id and place in the text. The
 others are removed where they follow each other for ``min_words`` words or
 more, so that short phrases that everybody writes stay.
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import CUT, MESSAGE, deliver, message, pack_texts, received, removed_bytes, texts_of, unpack, without
-from ledgerlens.llm.text import BASE, BASE_INVERSE, Words, map_batches, mix, powers
+from ledgerlens.llm.text import BASE, BASE_INVERSE, IS_WORD, Words, map_batches, mix, powers
 from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
 
-MIN_WORDS = 20
+MIN_WORDS = 6
+IS_STOP = np.isin(np.arange(256), list(b".!?"))
+#: Marks that stay with the sentence they follow.
+CLOSES = IS_STOP | np.isin(np.arange(256), list(b"\"')]}*_"))
 TEXTS, DIGESTS, FIRST = range(3)
 
 
@@ -31,8 +35,9 @@ class Units:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         words = Words(data, offsets)
         after = np.append(data[1:], np.uint8(32))
-        stop = np.isin(data, (0x21, 0x2E, 0x3F)) & (after <= 32) | (data == 10)
-        bounds = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(stop) + 1]))
+        stop = np.flatnonzero(IS_STOP[data] & ~IS_WORD[after]) + 1
+        closed = np.union1d(offsets, np.flatnonzero(CLOSES[data] & ~CLOSES[after]) + 1)
+        bounds = np.unique(np.concatenate([offsets[:-1], closed[np.searchsorted(closed, stop)], np.flatnonzero(data == 10) + 1]))
         first = np.searchsorted(words.start, np.append(bounds, len(data)))
         full = np.diff(first) > 0
         self.start, begin = bounds[full], first[:-1][full]

@@ -10,7 +10,7 @@ from ledgerlens.llm.repeated_passages import remove_repeated_passages
 def units(text):
     """(start, end, words) of each unit that has words, in UTF-8 bytes."""
     data = text.encode()
-    bounds = [0, *(m.end() for m in re.finditer(rb"\n|[.!?](?=[\x00-\x20]|$)", data)), len(data)]
+    bounds = [0, *(m.end() for m in re.finditer(rb"""\n|[.!?](?![0-9A-Za-z\x80-\xFF])[]"')}*_.!?]*""", data)), len(data)]
     found = []
     for a, b in zip(bounds, bounds[1:]):
         words = tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), data[a:b])))
@@ -43,7 +43,7 @@ def expected(rows, min_words):
 def test_cuts_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", block)
     rng = random.Random(block)
-    sentence = lambda: " ".join(rng.choice(["a", "Bé", "c1", "the"]) + rng.choice(["", ","]) for _ in range(rng.randrange(1, 9))) + rng.choice([". ", "!\n", "\n", "? ", ".x "])
+    sentence = lambda: " ".join(rng.choice(["a", "Bé", "c1", "the"]) + rng.choice(["", ","]) for _ in range(rng.randrange(1, 9))) + rng.choice([". ", "!\n", "\n", "? ", ".x ", '." ', ".*** ", ".)b "])
     passages = ["".join(sentence() for _ in range(8)) for _ in range(6)]
     texts = ["".join(rng.choice([sentence(), sentence(), rng.choice(passages), "... \n\n"]) for _ in range(rng.randrange(9))) for _ in range(80)]
     texts += [None, "", "?!", passages[0], passages[0].upper(), passages[1] * 2, passages[2] * 400]
@@ -52,3 +52,11 @@ def test_cuts_equal_brute_force(spark, monkeypatch, block):
     got = {r["doc_id"]: ([tuple(s) for s in r["removed"]], bytes(r["kept"]).decode()) for r in remove_repeated_passages(docs, 12).collect()}
     assert got == expected(rows, 12)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_shared_passage_with_changed_words(spark):
+    first = "The ship left the harbour at dawn. Nobody on the pier saw it go. The crew was small but well trained. It rained. Thank you."
+    later = 'The ship left the harbour at dawn." Nobody on the quay saw it go. The crew was small but well trained.*** It snowed. Thank you.'
+    docs = spark.createDataFrame([(1, first), (2, later)], "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_passages(docs).collect()}
+    assert kept == {1: first, 2: " Nobody on the quay saw it go. It snowed. Thank you."}
