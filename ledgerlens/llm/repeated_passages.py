@@ -1,15 +1,18 @@
 """Remove repeated passages by hashing sentences and lines.
 
 A text is cut into units at line breaks and at the ends of sentences, which are
-``.``, ``!`` and ``?`` unless a letter or digit follows. Units with the same
-words are equal, whatever their case, spacing and punctuation.
+``.``, ``!`` and ``?`` unless a letter or digit follows, and the full stops of
+scripts without spaces after them. Units with the same words are equal, whatever
+their case, spacing and punctuation.
 Of equal units the first one stays, by document id and place in the text. The
-others are removed where they follow each other for ``min_words`` words or
-more, so that short phrases that everybody writes stay.
+others are removed where they follow each other for ``min_bytes`` bytes of words
+or more, so that short phrases that everybody writes stay. Bytes measure texts
+with and without spaces between words alike.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,20 +25,46 @@ from ledgerlens.llm.text import BASE, BASE_INVERSE, IS_WORD, Words, map_batches,
 from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
 
-MIN_WORDS = 6
+MIN_BYTES = 24
+#: Stands for a full stop that ends a sentence whatever follows.
+FULL_STOP = 0x1E
 IS_STOP = np.isin(np.arange(256), list(b".!?"))
 #: Marks that stay with the sentence they follow.
-CLOSES = IS_STOP | np.isin(np.arange(256), list(b"\"')]}*_"))
+CLOSES = IS_STOP | np.isin(np.arange(256), [FULL_STOP, *b"\"')]}*_"])
+#: ASCII stand-ins for spaces and punctuation beyond ASCII, by code point; 0 for other characters.
+STAND_INS = np.zeros(0x10000, np.uint8)
+for _point in range(0x80, 0x10000):
+    _kind = unicodedata.category(chr(_point))
+    if _kind[0] in "PZ":
+        STAND_INS[_point] = ord(")" if _kind in ("Pe", "Pf") else "," if _kind[0] == "P" else " ")
+STAND_INS[[ord(c) for c in "。！？｡।॥؟۔።။។"]] = FULL_STOP
 TEXTS, DIGESTS, FIRST = range(3)
 
 
+def with_ascii_marks(data: np.ndarray) -> np.ndarray:
+    """The same bytes with every byte of non-ASCII spaces and punctuation replaced by its stand-in."""
+    lead = np.flatnonzero((data >= 0xC2) & (data < 0xF0))
+    if not len(lead):
+        return data
+    wide = data[lead] >= 0xE0
+    point = data[lead].astype(np.int32) & np.where(wide, 0x0F, 0x1F)
+    point = point << 6 | data[lead + 1] & 0x3F
+    point[wide] = point[wide] << 6 | data[lead[wide] + 2] & 0x3F
+    mark = STAND_INS[point]
+    data = data.copy()
+    for i, some in enumerate((mark > 0, mark > 0, (mark > 0) & wide)):
+        data[lead[some] + i] = mark[some]
+    return data
+
+
 class Units:
-    """Sentences and lines of a block: byte ``start``, ``text`` they lie in, number of ``words``, 128-bit ``digest``."""
+    """Sentences and lines of a block: byte ``start``, ``text`` they lie in, ``size`` of their words in bytes, 128-bit ``digest``."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        data = with_ascii_marks(data)
         words = Words(data, offsets)
         after = np.append(data[1:], np.uint8(32))
-        stop = np.flatnonzero(IS_STOP[data] & ~IS_WORD[after]) + 1
+        stop = np.flatnonzero(IS_STOP[data] & ~IS_WORD[after] | (data == FULL_STOP)) + 1
         closed = np.union1d(offsets, np.flatnonzero(CLOSES[data] & ~CLOSES[after]) + 1)
         bounds = np.unique(np.concatenate([offsets[:-1], closed[np.searchsorted(closed, stop)], np.flatnonzero(data == 10) + 1]))
         first = np.searchsorted(words.start, np.append(bounds, len(data)))
@@ -43,7 +72,8 @@ class Units:
         self.start, begin = bounds[full], first[:-1][full]
         end = np.append(begin[1:], len(words.start))
         self.text = np.searchsorted(offsets, self.start, "right") - 1
-        self.words = end - begin
+        sizes = np.append(0, np.cumsum(words.end - words.start))
+        self.size = sizes[end] - sizes[begin]
         self.digest = []
         for salt in (0, 1):
             sums = np.zeros(len(words.hash) + 1, np.uint64)
@@ -106,7 +136,7 @@ def find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end += part.shape[1]
 
 
-def cut_repeated(buckets: int, min_words: int):
+def cut_repeated(buckets: int, min_bytes: int):
     """Each block removes runs of units that come first elsewhere."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +154,7 @@ def cut_repeated(buckets: int, min_words: int):
                 new = np.ones(len(number), bool)
                 new[1:] = (repeated[1:] != repeated[:-1]) | (units.text[1:] != units.text[:-1])
                 stretch = np.cumsum(new) - 1
-                long = np.bincount(stretch, units.words)[stretch] >= min_words
+                long = np.bincount(stretch, units.size)[stretch] >= min_bytes
                 ends = np.where(np.append(units.text[1:] != units.text[:-1], True), offsets[units.text + 1], np.append(units.start[1:], len(data)))
                 change = np.zeros(len(data) + 1, np.int32)
                 cut = repeated & long
@@ -136,7 +166,7 @@ def cut_repeated(buckets: int, min_words: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) for every document.
 
     ``removed`` lists the spans in the original UTF-8 bytes, ``kept`` holds the
@@ -148,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     texts = stage(pack_texts(docs), f"{run_dir}/texts")
     buckets = max(1, texts.count() // 2)
     first = map_batches(deliver(map_batches(texts, send_digests(buckets), MESSAGE)), find_first, MESSAGE)
-    return map_batches(deliver(texts.union(first)), cut_repeated(buckets, min_words), CUT)
+    return map_batches(deliver(texts.union(first)), cut_repeated(buckets, min_bytes), CUT)
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
