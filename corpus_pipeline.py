@@ -16,13 +16,14 @@ from ledgerlens.llm import bpe, decontaminate, exact_dedup, language, near_dupli
 from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
 
-MIN_LANGUAGE_SCORE = 0.5
+#: Clean texts are seldom below -2, texts in unrelated languages and random letters nearly always below -2.5.
+MIN_LANGUAGE_FIT = -2.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose most likely language has less than an even chance."""
+    """Drop documents without letters, and those far less like their most likely language than its labelled texts."""
     found = language.identify(docs, language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("fit") >= MIN_LANGUAGE_FIT)).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from ledgerlens.sources.tables import table_path
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
+#: So many usual n-grams are added to each text when its fit is measured, as short texts vary more.
+USUAL_GRAMS = 50
 
 _folded: list[np.ndarray] = []
 
@@ -63,11 +65,12 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class LanguageModel:
-    """Languages, and the log-probability of each bucket in each of them (and 0 for no n-gram)."""
+    """Languages, the log-probability of each bucket in each of them (and 0 for no n-gram), and its mean over their own texts."""
 
     languages: list[str]
     prior: np.ndarray
     log_prob: np.ndarray
+    usual: np.ndarray
 
 
 def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -104,20 +107,27 @@ def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     likely = counts[:, :BUCKETS] + smoothing
     log_prob = np.zeros((len(languages), BUCKETS + 1), np.float32)
     log_prob[:, :BUCKETS] = np.log(likely / likely.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, np.log(counts[:, -1] / max(1, counts[:, -1].sum())), log_prob)
+    seen = counts[:, :BUCKETS]
+    usual = (seen * log_prob[:, :BUCKETS]).sum(axis=1) / np.maximum(1, seen.sum(axis=1))
+    return LanguageModel(languages, np.log(counts[:, -1] / max(1, counts[:, -1].sum())), log_prob, usual)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the model's probability of that language.
+    """Add ``lang_pred``, ``score``, the model's probability of that language, and ``fit``.
 
-    A text that is NULL, empty or without a letter is ``und`` with score 0, and
-    so is every text if the model knows no language. Only the text is read.
+    ``score`` compares the known languages with each other, so a long text in
+    another language has a score near 1 too. ``fit`` tells it apart: the mean
+    log-probability of the text's n-grams, less that of the labelled texts of
+    ``lang_pred``. It is near 0 for ordinary texts and far below for others.
+
+    A text that is NULL, empty or without a letter is ``und`` with score and fit
+    0, and so is every text if the model knows no language. Only the text is read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def results(texts: pa.Array) -> list[pa.Array]:
         known = shared.value
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, scores, fits = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
         for first, data, offsets in text_chunks(texts) if known.languages else ():
             starts, lettered, buckets = grams(data, offsets)
             total = np.repeat(known.prior[:, None], len(offsets) - 1, axis=1)
@@ -130,9 +140,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             own = slice(first, first + len(best))
             names[own] = np.where(lettered, np.array(known.languages, object)[best], UNDETERMINED)
             scores[own] = np.where(lettered, 1 / np.exp(total - total.max(axis=0)).sum(axis=0), 0)
-        return [pa.array(names, pa.string()), pa.array(scores)]
+            n_grams = sum(np.maximum(np.diff(starts) - order + 1, 0) for order in ORDERS)
+            excess = total.max(axis=0) - known.prior[best] - n_grams * known.usual[best]
+            fits[own] = np.where(lettered, excess / (n_grams + USUAL_GRAMS), 0)
+        return [pa.array(names, pa.string()), pa.array(scores), pa.array(fits)]
 
-    return extend(docs, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], results)
+    return extend(docs, [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("fit", DoubleType())], results)
 
 
 def document_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +153,4 @@ def document_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train(docs.where(~held_out))
-    return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+    return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text", "fit")
