@@ -1,13 +1,13 @@
-"""Jaccard similarity join of documents on word shingles, with a MinHash LSH forest.
+"""Jaccard similarity join of documents on word shingles, with banded MinHash.
 
-Each document has one MinHash label per tree. In the prefix trie of a tree's
-sorted labels, documents that share a prefix are candidates. The prefix starts
-at ``max_depth`` values and is shortened until a pair at the threshold shares
-one in some tree with probability ``recall``.
+Each document has one label per tree, a hash of a fixed number of MinHash values.
+Documents that share a label are candidates. The number of values is the largest
+up to ``max_depth`` at which a pair at the threshold shares a label in some tree
+with probability ``recall``.
 
 Candidates only tell which documents can be similar at all. They are linked to
-the smallest document under the same prefix, so a very common prefix gives as
-many links as members. Inside each connected set of candidates, the exact
+the smallest document with the same label, so a very common label gives as many
+links as members. Inside each connected set of candidates, the exact
 similarity of every two texts is then taken from their shingles, tile by tile,
 and only sums leave a tile.
 """
