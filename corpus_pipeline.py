@@ -37,9 +37,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which benchmark items make up a twentieth or more."""
+    """Drop documents of which benchmark items make up a twentieth or more, and cut their passages from the others."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return decontaminate.find_overlaps(docs, items).where(~decontaminate.contaminated()).select(*docs.columns)
+    clean = decontaminate.cut_overlaps(decontaminate.find_overlaps(docs, items).where(~decontaminate.contaminated()))
+    n_chars = F.when(F.size("overlaps") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,3 +17,14 @@ def test_unknown_languages_and_gibberish_are_dropped(spark, sf_small):
     kept = corpus_pipeline.known_language(spark, known.union(foreign), sf_small)
     assert kept.columns == known.columns
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in known.where("text rlike '\\\\p{L}'").collect()}
+
+
+def test_benchmark_passages_are_cut_from_long_documents(spark, sf_small):
+    item = spark.read.parquet(f"{sf_small}/benchmark.parquet").where("size(split(text, ' ')) between 20 and 60").orderBy("item_id").first()["text"]
+    own = " ".join(f"word{i}" for i in range(2000))
+    rows = [(1, f"{own} {item} end", 0), (2, own, len(own)), (3, item, len(item))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = {r["doc_id"]: r for r in corpus_pipeline.without_benchmark_text(spark, docs, sf_small).collect()}
+    assert sorted(kept) == [1, 2] and kept[2]["text"] == own
+    assert kept[1]["text"].startswith(own) and kept[1]["text"].endswith(" end")
+    assert kept[1]["n_chars"] == len(kept[1]["text"]) < len(own) + 10
