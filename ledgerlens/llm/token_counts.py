@@ -2,8 +2,8 @@
 
 Each document gets a segment tree over groups of its words, with the characters
 and tokens below every node. An edit re-encodes the groups that it touches,
-with the word before and as much after as it takes until words end where they
-did before. Then the sums on the way to the root are updated.
+with at least ``REACH`` characters before and as much after as it takes until
+words end where they did before. Then the sums on the way to the root are updated.
 """
 
 from __future__ import annotations
@@ -13,17 +13,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerlens.llm.bpe import BytePairEncoder, shared_encoder
 from ledgerlens.llm.text import extend
 
 GROUP_WORDS = 32
+#: A word can end elsewhere if one of so many characters after it changes: in ``'rx`` the first word is ``'``, in ``'re`` all.
+REACH = 2
 #: Characters of documents whose new words are encoded together.
 RUN_CHARS = 1 << 20
 #: So many new words or fewer are merged one by one, which is quicker than to check guesses in numpy.
 FEW_WORDS = 16
 
+#: The text of a document in pieces, and their numbers of tokens.
+GROUPS = ArrayType(StructType([StructField("text", StringType()), StructField("tokens", LongType())]))
+
 
 class WordCounter:
     """Splits texts into words and knows the number of tokens of each. Control strings are ordinary text."""
@@ -49,22 +54,27 @@ class WordCounter:
         return [(words, list(map(self.tokens.__getitem__, words))) for words in split]
 
 
+def grouped(words: list[str], tokens: list[int]) -> list[tuple[str, int]]:
+    """Words in groups of ``GROUP_WORDS``, as their text and their number of tokens."""
+    return [("".join(words[i : i + GROUP_WORDS]), sum(tokens[i : i + GROUP_WORDS])) for i in range(0, len(words), GROUP_WORDS)]
+
+
 class TokenTree:
     """The text of a document in groups of whole words, and a tree of their numbers of characters and tokens."""
 
-    def __init__(self, words: list[str], tokens: list[int], counter: WordCounter):
+    def __init__(self, groups: list[tuple[str, int]], counter: WordCounter):
         self.counter = counter
         #: Characters encoded by edits so far.
         self.encoded = 0
-        self._build(words, tokens)
+        self._build(groups)
 
-    def _build(self, words: list[str], tokens: list[int]) -> None:
-        firsts = range(0, max(len(words), 1), GROUP_WORDS)
-        self.texts = ["".join(words[i : i + GROUP_WORDS]) for i in firsts]
-        self.size = 1 << (len(firsts) - 1).bit_length()
+    def _build(self, groups: list[tuple[str, int]]) -> None:
+        groups = groups or [("", 0)]
+        self.texts = [text for text, _ in groups]
+        self.size = 1 << (len(groups) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
-        self.chars[self.size : self.size + len(firsts)] = map(len, self.texts)
-        self.tokens[self.size : self.size + len(firsts)] = [sum(tokens[i : i + GROUP_WORDS]) for i in firsts]
+        self.chars[self.size : self.size + len(groups)] = map(len, self.texts)
+        self.tokens[self.size : self.size + len(groups)] = [tokens for _, tokens in groups]
         for node in range(self.size - 1, 0, -1):
             self._sum(node)
         self.built_chars = self.chars[1]
@@ -96,6 +106,8 @@ class TokenTree:
         if start == end and not text:
             return
         first, offset = self._find(max(start - 1, 0))
+        while start - offset < REACH and (before := next((g for g in range(first - 1, -1, -1) if self.texts[g]), None)) is not None:
+            first, offset = before, offset - len(self.texts[before])
         last, _ = self._find(end)
         region = "".join(self.texts[first : last + 1])
         region = region[: start - offset] + text + region[end - offset :]
@@ -116,11 +128,15 @@ class TokenTree:
             if self.texts[group]:
                 self._set(group, "", 0)
         if len(region) > max(4096, self.built_chars // 4):
-            self._build(*self.counter.split(["".join(self.texts)])[0])
+            self._build(grouped(*self.counter.split(["".join(self.texts)])[0]))
 
     def count(self) -> int:
         return self.tokens[1]
 
+    def groups(self) -> list[tuple[str, int]]:
+        """The groups with text, and the tokens of each; a tree built from them goes on where this one is."""
+        return [(text, self.tokens[self.size + i]) for i, text in enumerate(self.texts) if text]
+
 
 def runs(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Bounds of runs of texts, each of about ``RUN_CHARS`` characters or a single longer text."""
@@ -134,7 +150,7 @@ def runs(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, keep_groups: bool = False) -> DataFrame:
     """Add ``n_tokens_before``, ``n_tokens`` and ``n_encoded`` to documents with ``text`` and ``edits``.
 
     ``edits`` is an array of (start, length, text) in characters, applied in
@@ -142,28 +158,42 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     cut to fit; NULLs count as 0 or empty. ``n_encoded`` is the number of
     characters that edits had to encode. A NULL text is empty. ``text`` and
     ``edits`` are not returned.
+
+    With ``keep_groups`` the edited text is returned as ``groups``, an array of
+    its pieces with their numbers of tokens. Documents that have ``groups``
+    instead of ``text`` start from them, so only what edits touch is encoded.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     counters: list[WordCounter] = []
+    source = "text" if "text" in map(str.lower, docs.columns) else "groups"
+
+    def trees(content: list) -> Iterator[TokenTree]:
+        if source == "groups":
+            yield from (TokenTree([(g["text"], g["tokens"]) for g in groups or ()], counters[0]) for groups in content)
+            return
+        texts = [t or "" for t in content]
+        for first, last in runs(texts):
+            yield from (TokenTree(grouped(*split), counters[0]) for split in counters[0].split(texts[first:last]))
 
     def results(rows: pa.Array) -> list[pa.Array]:
         if not counters:
             counters.append(WordCounter(encoder()))
-        texts = [t or "" for t in rows.field("text").to_pylist()]
-        edits = rows.field("edits").to_pylist()
-        out = []
-        for first, last in runs(texts):
-            for (words, tokens), changes in zip(counters[0].split(texts[first:last]), edits[first:last], strict=True):
-                tree = TokenTree(words, tokens, counters[0])
-                before = tree.count()
-                for edit in changes or ():
-                    if edit is not None:
-                        tree.edit(edit["start"] or 0, edit["length"] or 0, edit["text"] or "")
-                out.append((before, tree.count(), tree.encoded))
+        out, groups = [], []
+        for tree, changes in zip(trees(rows.field(source).to_pylist()), rows.field("edits").to_pylist(), strict=True):
+            before = tree.count()
+            for edit in changes or ():
+                if edit is not None:
+                    tree.edit(edit["start"] or 0, edit["length"] or 0, edit["text"] or "")
+            out.append((before, tree.count(), tree.encoded))
+            if keep_groups:
+                groups.append([{"text": text, "tokens": tokens} for text, tokens in tree.groups()])
         columns = np.array(out, np.int64).reshape(-1, 3)
-        return [pa.array(np.ascontiguousarray(columns[:, i])) for i in range(3)]
+        kept = [pa.array(groups, pa.list_(pa.struct([("text", pa.string()), ("tokens", pa.int64())])))] if keep_groups else []
+        return [*(pa.array(np.ascontiguousarray(columns[:, i])) for i in range(3)), *kept]
 
-    others = [c for c in docs.columns if c.lower() not in ("text", "edits", "_document")]
-    packed = docs.selectExpr(*(f"`{c}`" for c in others), "struct(text, edits) as _document")
+    others = [c for c in docs.columns if c.lower() not in (source, "edits", "_document")]
+    packed = docs.selectExpr(*(f"`{c}`" for c in others), f"struct({source}, edits) as _document")
     fields = [StructField(name, LongType()) for name in ("n_tokens_before", "n_tokens", "n_encoded")]
+    if keep_groups:
+        fields.append(StructField("groups", GROUPS))
     return extend(packed, fields, results, "_document", keep_text=False)
