@@ -4,7 +4,8 @@ Two bigram models over words and punctuation, with the same vocabulary and
 smoothing, are counted: the background model from all documents, the target
 model from those given as good examples. A document scores by how many bits a word the target model saves over
 the background model. What a document says itself doesn't count for it: its own
-words are taken out of both models first.
+words are taken out of both models first. Words that others hardly use are scored as
+one shared unknown word, as likely as all rare words of a model together.
 
 Counts cover all documents and are spread over buckets by hash. Blocks of texts
 get back only counts to which other blocks added something.
@@ -26,7 +27,7 @@ from ledgerlens.sources.tables import table_path
 
 #: Weight of the word model in the bigram model, in occurrences of the word before.
 BACKOFF = 4.0
-#: How often other documents must have a word for it to be in the vocabulary.
+#: How often other documents must have a word for it to be in the vocabulary; rarer ones are the unknown word.
 MIN_COUNT = 3
 TEXTS, TARGETS, COUNTS, TOTALS, SUMS = range(5)
 SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
@@ -102,32 +103,40 @@ def send_counts(buckets: int):
     return run
 
 
-def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket adds up its counts and answers each block where the sum is more than its own."""
-    for _, kinds in received(batches):
-        rows = kinds[COUNTS]
-        parts = []
-        for row in rows:
-            six = np.frombuffer(row["a"], np.uint8).reshape(-1, 6)
-            wide = np.zeros((len(six), 8), np.uint8)
-            wide[:, :6] = six
-            parts.append(wide.view(np.uint64)[:, 0])
-        counts = [np.concatenate([unpack(r[c], np.int32) for r in rows]) for c in "bc"]
-        hashes, entry = np.unique(np.concatenate(parts), return_inverse=True)
-        sums = [np.bincount(entry, c, len(hashes)).astype(np.int64) for c in counts]
-        words = (hashes & np.uint64(1)) == 0
-        yield message(-1, SUMS, int(words.sum()), 0, a=np.array([s[words].sum() for s in sums]))
-        end = 0
-        for row, part in zip(rows, parts):
-            mine = slice(end, end + len(part))
-            end += len(part)
-            more = sums[0][entry[mine]] > counts[0][mine]
-            totals = np.concatenate([s[entry[mine]][more] for s in sums])
-            yield message(row["source"], TOTALS, len(part), row["first"], a=np.packbits(more), b=totals)
-
-
-def score_texts(buckets: int, types: int, words: list[int], backoff: float, min_count: int):
-    """Each block scores its documents with the counts of all blocks."""
+def add_counts(min_count: int):
+    """A bucket adds up its counts, of rare words too, and answers each block where the sum is more than its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, kinds in received(batches):
+            rows = kinds[COUNTS]
+            parts = []
+            for row in rows:
+                six = np.frombuffer(row["a"], np.uint8).reshape(-1, 6)
+                wide = np.zeros((len(six), 8), np.uint8)
+                wide[:, :6] = six
+                parts.append(wide.view(np.uint64)[:, 0])
+            counts = [np.concatenate([unpack(r[c], np.int32) for r in rows]) for c in "bc"]
+            hashes, entry = np.unique(np.concatenate(parts), return_inverse=True)
+            sums = [np.bincount(entry, c, len(hashes)).astype(np.int64) for c in counts]
+            words = (hashes & np.uint64(1)) == 0
+            rare = words & (sums[0] < min_count)
+            yield message(-1, SUMS, int(words.sum()), 0, a=np.array([s[of].sum() for of in (words, rare) for s in sums]))
+            end = 0
+            for row, part in zip(rows, parts):
+                mine = slice(end, end + len(part))
+                end += len(part)
+                more = sums[0][entry[mine]] > counts[0][mine]
+                totals = np.concatenate([s[entry[mine]][more] for s in sums])
+                yield message(row["source"], TOTALS, len(part), row["first"], a=np.packbits(more), b=totals)
+
+    return run
+
+
+def score_texts(buckets: int, types: int, words: list[int], rare: list[int], backoff: float, min_count: int):
+    """Each block scores its documents with the counts of all blocks.
+
+    ``types`` is the number of distinct words, ``words`` and ``rare`` that of all words and all rare ones in both models.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, kinds in received(batches):
@@ -143,17 +152,18 @@ def score_texts(buckets: int, types: int, words: list[int], backoff: float, min_
             before = np.concatenate([[0], grams.word[:-1]])[: len(paired)]
             own_before = np.concatenate([[0], own_word[:-1]])[: len(paired)]
             known = totals[0][grams.word] - own_word >= min_count
-            scored = np.diff(np.concatenate([[0], np.cumsum(known)])[grams.first])
+            own_rare = np.diff(np.concatenate([[0], np.cumsum(totals[0][grams.word] < min_count)])[grams.first])
             losses = []
-            for total, count, counts_own in zip(totals, words, (np.ones(len(size), bool), grams.good)):
+            for total, count, unknown, counts_own in zip(totals, words, rare, (np.ones(len(size), bool), grams.good)):
                 minus = counts_own[grams.text]
-                single = (total[grams.word] - minus * own_word + 1) / (count - (counts_own * size)[grams.text] + types + 1)
+                others = (count - counts_own * size)[grams.text] + types + 1
+                single = (total[grams.word] - minus * own_word + 1) / others
                 pair = np.where(paired, total[grams.pair] - minus * own_pair, 0)
                 context = np.where(paired, total[before] - minus * own_before, 0)
-                bits = -np.log2((pair + backoff * single) / (context + backoff))
-                sums = np.concatenate([[0], np.cumsum(bits * known)])
-                losses.append(np.diff(sums[grams.first]) / np.maximum(scored, 1))
-            none = scored == 0
+                likely = np.where(known, (pair + backoff * single) / (context + backoff), ((unknown - counts_own * own_rare)[grams.text] + 1) / others)
+                sums = np.concatenate([[0], np.cumsum(-np.log2(likely))])
+                losses.append(np.diff(sums[grams.first]) / np.maximum(size, 1))
+            none = size == 0
             columns = [pa.array(x, mask=none) for x in (losses[1], losses[0], losses[0] - losses[1])]
             yield pa.RecordBatch.from_arrays([pa.array(grams.ids), pa.array(size), *columns], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
@@ -163,27 +173,27 @@ def score_texts(buckets: int, types: int, words: list[int], backoff: float, min_
 def score_documents(docs: DataFrame, targets: DataFrame, backoff: float = BACKOFF, min_count: int = MIN_COUNT) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) for every document.
 
-    Losses are in bits a word, over words that other documents have at least
-    ``min_count`` times; ``score`` is the background model's loss less the target
-    model's, so documents like the ``targets`` (doc_id) score high. A text
-    without such words has no losses and no score. Without targets the target
+    Losses are in bits a word; ``score`` is the background model's loss less the
+    target model's, so documents like the ``targets`` (doc_id) score high. Words
+    that other documents have fewer than ``min_count`` times are one unknown
+    word. A text without words has no losses and no score. Without targets the target
     model knows nothing. Rows that repeat a ``doc_id`` are scored one by one.
     """
     run_dir = new_run_dir(docs.sparkSession, "document-scores")
     texts = stage(pack_texts(docs), f"{run_dir}/texts")
     known = texts.union(stage(place_targets(texts, targets), f"{run_dir}/targets"))
     buckets = max(1, texts.count() // 2)
-    totals = stage(map_batches(deliver(map_batches(deliver(known), send_counts(buckets), MESSAGE)), add_counts, MESSAGE), f"{run_dir}/totals")
+    totals = stage(map_batches(deliver(map_batches(deliver(known), send_counts(buckets), MESSAGE)), add_counts(min_count), MESSAGE), f"{run_dir}/totals")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.array([unpack(x, np.int64) for x in batch.column(1).to_pylist()]).reshape(-1, 2).sum(axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array([sum(batch.column(0).to_pylist())]), *(pa.array([x]) for x in sums)], ["types", "all", "target"])
+            sums = np.array([unpack(x, np.int64) for x in batch.column(1).to_pylist()]).reshape(-1, 4).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array([sum(batch.column(0).to_pylist())]), *(pa.array([x]) for x in sums)], ["types", "all", "target", "rare", "rare_target"])
 
-    sums = map_batches(totals.where(F.col("kind") == SUMS).select("source", "a"), add, "types long, all long, target long")
-    types, every, target = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in sums.columns)).first()
+    sums = map_batches(totals.where(F.col("kind") == SUMS).select("source", "a"), add, "types long, all long, target long, rare long, rare_target long")
+    types, *words = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in sums.columns)).first()
     scored = deliver(known.union(totals.where(F.col("kind") == TOTALS)))
-    return map_batches(scored, score_texts(buckets, types, [every, target], backoff, min_count), SCORES)
+    return map_batches(scored, score_texts(buckets, types, words[:2], words[2:], backoff, min_count), SCORES)
 
 
 def document_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

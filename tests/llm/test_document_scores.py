@@ -16,19 +16,22 @@ def expected(texts, good):
     out = {}
     every = Counter(w for words in split.values() for w in words)
     for i, words in split.items():
-        losses, known = [], [w for w in words if every[w] - words.count(w) >= MIN_COUNT]
+        losses = []
         for members in (good, set(split)):
             others = [split[j] for j in members if j != i]
             single = Counter(w for o in others for w in o)
             pairs = Counter(p for o in others for p in zip(o, o[1:]))
+            size = sum(single.values()) + types + 1
+            rare = sum(n for w, n in single.items() if every[w] < MIN_COUNT)
             total = 0
             for before, word in zip([None, *words], words):
-                if word not in known:
+                if every[word] - words.count(word) < MIN_COUNT:
+                    total -= math.log2((rare + 1) / size)
                     continue
-                p = (single[word] + 1) / (sum(single.values()) + types + 1)
+                p = (single[word] + 1) / size
                 context = single[before] if before else 0
                 total -= math.log2((pairs[before, word] + BACKOFF * p) / (context + BACKOFF))
-            losses.append(total / len(known) if known else None)
+            losses.append(total / len(words) if words else None)
         out[i] = losses
     return out
 
@@ -38,7 +41,7 @@ def test_losses_equal_counting_by_hand(spark, monkeypatch, block):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", block)
     rng = random.Random(block)
     texts = {i: " ".join(rng.choice("Aa b c d e f gh é a!! ... |".split()) for _ in range(rng.randrange(40))) for i in range(50)}
-    texts |= {50: None, 51: "", 52: "new words only", 53: "a b " * 4000}
+    texts |= {50: None, 51: "", 52: "new words only", 54: "rare twins", 55: "rare twins", 53: "a b " * 4000}
     good = {i for i in texts if i % 3 == 0}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, score string").repartition(3)
     targets = spark.createDataFrame([(i,) for i in [*good, 999]], "doc_id long")
