@@ -17,9 +17,11 @@ from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
 
 #: State on local disk, backed up in the checkpoint; no disk is set aside ahead, as many partitions hold little state.
+#: Stores are closed after each batch, or their memory would be missing in what runs next.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

@@ -143,6 +143,7 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
     others = [c for c in leaves.columns if c.lower() not in ("subroot", "root", "path")]
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = leaves.select(tree.alias("tree"), F.col("doc_id").alias("key"), F.col("leaf").alias("digest"), F.struct(*others).alias("item"))
+    rows = stage(rows, f"{run_dir}/digests")
     rounds = climb(number_rows(rows, ["key", "digest"], f"{run_dir}/leaves"), f"{run_dir}/sources")
 
     tops = tree_roots(rounds).select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("top").alias("digest"), F.struct("tree", "height", "top").alias("item"))

@@ -1,5 +1,8 @@
+import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -28,3 +31,26 @@ def test_benchmark_passages_are_cut_from_long_documents(spark, sf_small):
     assert sorted(kept) == [1, 2] and kept[2]["text"] == own
     assert kept[1]["text"].startswith(own) and kept[1]["text"].endswith(" end")
     assert kept[1]["n_chars"] == len(kept[1]["text"]) < len(own) + 10
+
+
+NAMES = ["score", "fit", "lang_pred", "n_words", "overlaps", "overlap_items", "others", "kept", "digest", "class_id", "token_ids", "run"]
+
+
+def test_all_stages_keep_columns_of_any_name(spark, sf_small, monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:-1])
+    known = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang").where("text is not null").limit(80).collect()
+    rows = [tuple(r) for r in known] + [(-1, None, None), (-2, "", "en"), (-3, known[0]["text"], "en"), (known[1]["doc_id"], known[1]["text"], "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").select("*", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in NAMES))
+    texts = {r[0]: r[1] for r in rows}
+    for table in (docs, docs.limit(0)):
+        for _, step in corpus_pipeline.STAGES:
+            before, table = table, step(spark, table, sf_small)
+            kept = table.collect()
+            if "token_ids" in table.columns and "score" not in table.columns:
+                assert all(r["lossless"] for r in kept) and len(kept) == before.count()
+                break
+            assert table.columns == docs.columns
+            assert all(r[n] == f"{n} {r['doc_id']}" for r in kept for n in NAMES)
+            assert {r["doc_id"] for r in kept} <= set(texts) - {-1, -2}
+            table = spark.createDataFrame(kept, docs.schema)
