@@ -15,9 +15,10 @@ local session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,39 @@ def read_current(spark: SparkSession, table_root: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(f"{table_root}/{version}").select(*schema.fieldNames())
 
 
+class StagedRun:
+    """A run whose finished stages are kept, so that a stopped one goes on after the last of them.
+
+    ``folder`` belongs to the run. Stages are kept by name below a fingerprint
+    of the inputs, so another input never meets results of the first. A stage
+    counts as finished once its files are committed and logged; what a stopped
+    attempt left behind is not read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inputs: Sequence[DataFrame], *settings: object):
+        self.spark = spark
+        self.folder = f"{folder}/{fingerprint(inputs, *settings)}"
+        #: Names of the stages that this object computed itself.
+        self.computed: list[str] = []
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The result of ``build``, computed unless an earlier attempt of the run finished it."""
+        root = f"{self.folder}/{name}"
+        if read_if_present(self.spark, f"{root}/_versions", VERSION_LOG) is None:
+            publish_version(build(), root)
+            self.computed.append(name)
+        return self.spark.read.parquet(f"{root}/{current_version(self.spark, root)}")
+
+
+def fingerprint(inputs: Sequence[DataFrame], *settings: object) -> str:
+    """Digest of the settings and of the files behind ``inputs``: their paths, sizes and times of change."""
+    parts = [repr(settings)]
+    for rows in inputs:
+        files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def replace_partitions(
     rows: DataFrame,
     table_path: str,
