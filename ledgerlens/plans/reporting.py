@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions import duck as q
 from ledgerlens.operators import analytics, comparison, line_report, report
+from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import ledger_scan, read_table, table_path
 
 REPORT_VIEW = "profitability_report"
@@ -35,8 +36,12 @@ def profitability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger line once, with all stored and derived figures under their display labels, in report order."""
     names = ("discount_docs", "period_rates", "material_costs", "fee_overrides", "revenue_adjustments")
-    lines = line_report.line_report(_lines(spark, data_dir), *[read_table(spark, data_dir, name) for name in names])
-    return report.label_columns(lines, line_report.LINE_REPORT_LABELS)
+    docs, rates, costs, overrides, adjustments = (read_table(spark, data_dir, name) for name in names)
+    run_dir = new_run_dir(spark, "line-report")
+    lines = stage(_lines(spark, data_dir), f"{run_dir}/lines")
+    shares = stage(line_report.report_shares(lines, docs, rates, costs), f"{run_dir}/shares")
+    rows = line_report.line_report(lines, docs, rates, costs, overrides, adjustments, shares)
+    return report.label_columns(rows, line_report.LINE_REPORT_LABELS)
 
 
 def ledger_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

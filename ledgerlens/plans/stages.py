@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import duck as q
-from ledgerlens.operators import allocation, analytics, checks, costing, pricing, source
+from ledgerlens.operators import allocation, analytics, checks, costing, linkage, pricing, source
 from ledgerlens.sources.tables import read_table
 
 
@@ -210,6 +210,11 @@ def source_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.source_restatements(_source(spark, data_dir))
 
 
+def source_link_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-booked sales with the source line that each describes, if one stands out."""
+    return linkage.link_bookings(read_table(spark, data_dir, "hand_bookings"), _source(spark, data_dir))
+
+
 def late_source_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source line versions loaded after their period closed, with whole days late."""
     return source.late_source_lines(_source(spark, data_dir))
@@ -552,6 +557,28 @@ SELECT id, count(*) AS versions, min(loaded_at) AS first_loaded_at, max(loaded_a
 FROM v GROUP BY id HAVING count(*) >= 2
 """
 
+_CODES = ", ".join(
+    f"nullif(translate(trim({c}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS {c}"
+    for c in linkage.TEXTS
+)
+
+SOURCE_LINK_RECOVERY_SQL = f"""
+WITH s AS (SELECT id, {_CODES}, invoice_date, qty, amount_incl_tax
+           FROM (SELECT * FROM source_lines QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1)
+           WHERE category = '普药非新特药'),
+b AS (SELECT booking_id, {_CODES}, invoice_date, qty, amount_incl_tax FROM hand_bookings),
+p AS (SELECT booking_id, id, {" + ".join(f"coalesce(b.{f} = s.{f}, false)::INT" for f in linkage.FIELDS)} AS agreeing FROM b, s),
+m AS (SELECT *, max(agreeing) OVER (PARTITION BY booking_id) AS most, max(agreeing) OVER (PARTITION BY id) AS most_s
+      FROM p WHERE agreeing >= 4),
+n AS (SELECT *, count(*) FILTER (agreeing = most) OVER (PARTITION BY booking_id) AS ties,
+             count(*) FILTER (agreeing = most_s) OVER (PARTITION BY id) AS ties_s FROM m),
+r AS (SELECT booking_id, max(most) AS agreeing,
+             max(id) FILTER (agreeing = most AND agreeing = most_s AND ties = 1 AND ties_s = 1) AS source_id FROM n GROUP BY booking_id)
+SELECT b.booking_id, CASE WHEN source_id IS NOT NULL THEN 'linked' WHEN agreeing IS NOT NULL THEN 'ambiguous' ELSE 'none' END AS status,
+       source_id, agreeing
+FROM b LEFT JOIN r ON b.booking_id = r.booking_id
+"""
+
 LATE_SOURCE_LINES_SQL = """
 WITH v AS (SELECT DISTINCT id, loaded_at, period FROM source_lines
            WHERE regexp_full_match(period, '[0-9]{4}-(0[1-9]|1[0-2])')),

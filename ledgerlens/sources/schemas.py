@@ -137,6 +137,14 @@ REVENUE_ADJUSTMENTS = _struct(
     + [("entered_at", TimestampType())]
 )
 
+HAND_BOOKINGS = _struct(
+    [("booking_id", LongType())]
+    + _texts("invoice_code", "customer_code", "material_code")
+    + [("invoice_date", DateType())]
+    + _amounts("qty", "amount_incl_tax")
+    + [("booked_at", TimestampType())]
+)
+
 TABLES: dict[str, StructType] = {
     "ledger_lines": LEDGER,
     "source_lines": SOURCE,
@@ -148,6 +156,7 @@ TABLES: dict[str, StructType] = {
     "material_costs": MATERIAL_COSTS,
     "forecast_lines": FORECAST_LINES,
     "revenue_adjustments": REVENUE_ADJUSTMENTS,
+    "hand_bookings": HAND_BOOKINGS,
 }
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]

@@ -12,7 +12,7 @@ NAMES = [
     "allocate_current_discount", "cross_period_totals", "allocate_cross_discount", "allocate_freight",
     "unallocated_pools", "margin_basis", "agri_deduction", "cost_of_sales", "period_expenses",
     "selling_expenses", "source_restatements", "late_source_lines", "source_link", "orphan_srcid_lines",
-    "customer_name_variants", "price_match_precheck", "period_expense_reconcile", "pool_coverage",
+    "customer_name_variants", "source_link_recovery", "price_match_precheck", "period_expense_reconcile", "pool_coverage",
 ]
 
 
