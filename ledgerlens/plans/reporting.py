@@ -35,12 +35,12 @@ def profitability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger line once, with all stored and derived figures under their display labels, in report order."""
-    names = ("discount_docs", "period_rates", "material_costs", "fee_overrides", "revenue_adjustments")
-    docs, rates, costs, overrides, adjustments = (read_table(spark, data_dir, name) for name in names)
+    names = ("discount_docs", "period_rates", "material_costs", "fee_overrides", "revenue_adjustments", "line_details")
+    docs, rates, costs, overrides, adjustments, details = (read_table(spark, data_dir, name) for name in names)
     run_dir = new_run_dir(spark, "line-report")
     lines = stage(_lines(spark, data_dir), f"{run_dir}/lines")
     shares = stage(line_report.report_shares(lines, docs, rates, costs), f"{run_dir}/shares")
-    rows = line_report.line_report(lines, docs, rates, costs, overrides, adjustments, shares)
+    rows = line_report.line_report(lines, docs, rates, costs, overrides, adjustments, shares, details)
     return report.label_columns(rows, line_report.LINE_REPORT_LABELS)
 
 

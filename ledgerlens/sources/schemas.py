@@ -137,6 +137,12 @@ REVENUE_ADJUSTMENTS = _struct(
     + [("entered_at", TimestampType())]
 )
 
+LINE_DETAILS = _struct(
+    [("line_id", LongType()), ("tax_invoice_date", DateType())]
+    + _texts("channel_rep", "region_class", "voucher_no")
+    + _amounts("net_price_incl_tax", "trade_discount")
+)
+
 HAND_BOOKINGS = _struct(
     [("booking_id", LongType())]
     + _texts("invoice_code", "customer_code", "material_code")
@@ -156,6 +162,7 @@ TABLES: dict[str, StructType] = {
     "material_costs": MATERIAL_COSTS,
     "forecast_lines": FORECAST_LINES,
     "revenue_adjustments": REVENUE_ADJUSTMENTS,
+    "line_details": LINE_DETAILS,
     "hand_bookings": HAND_BOOKINGS,
 }
 
