@@ -43,9 +43,8 @@ def spread(
 
     ``df`` holds one row per (pool, line) with the pool amount repeated on each
     row. Pool keys are compared NULL-safe, so a NULL key value is its own pool.
-    ``fixed_pools`` says the pools come from a fixed-size table (one per period,
-    or per period and material): their figures are then broadcast outright and
-    the lines are never shuffled.
+    ``fixed_pools`` says there is one pool a period at most: their figures are
+    then broadcast outright and the lines are never shuffled.
     """
     keys = list(pool_keys)
     renamed = [(k, f"_pk_{i}") for i, k in enumerate(keys)]

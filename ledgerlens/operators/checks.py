@@ -7,13 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.pricing import GENERAL, SPECIALTY
-
-
-def category_scope(df: DataFrame, categories: Sequence[str] = (GENERAL, SPECIALTY)) -> DataFrame:
-    """Rows of the given drug categories only; NULL-category rows are never in scope."""
-    return df.where(F.col("category").isin(list(categories)))
-
 
 def reconcile(expected: DataFrame, actual: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Keys whose values differ between two tables, with both values of each differing column.

@@ -209,9 +209,14 @@ def base_price_history(prices: DataFrame) -> DataFrame:
     )
 
 
+def category_scope(df: DataFrame, categories: Sequence[str] = (GENERAL, SPECIALTY)) -> DataFrame:
+    """Rows of the given drug categories only; NULL-category rows are never in scope."""
+    return df.where(F.col("category").isin(list(categories)))
+
+
 def general_lines(lines: DataFrame) -> DataFrame:
     """General-drug lines only; specialty and NULL-category lines are not priced."""
-    return lines.where(F.col("category") == GENERAL)
+    return category_scope(lines, [GENERAL])
 
 
 def prior_month_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -246,8 +251,16 @@ def general_line_revenue(lines: DataFrame, prices: DataFrame, adjustments: DataF
     markup is two-invoice revenue, at home or out of the province. A line
     without a price last month counts as priced 0, without adjustments as adjusted by 0.
     """
+    return with_adjusted_revenue(prior_month_price(lines, prices), adjustments).select(
+        "id", "period", "unit_base_price", "revenue_adj", "revenue", "base_revenue", "base_revenue_adj", "base_revenue_total",
+        "markup_revenue", "markup_revenue_adj", "markup_revenue_total", "ti_outside_revenue", "ti_outside_adj", "ti_outside_total",
+        "ti_home_revenue", "ti_revenue_total",
+    )
+
+
+def with_adjusted_revenue(priced: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Add the revenue figures of ``general_line_revenue`` to source lines that have their ``unit_base_price``."""
     sums = adjustments.groupBy("source_id").agg(*[sum_amount(c).alias(c) for c in ADJUSTMENTS])
-    priced = prior_month_price(lines, prices)
     out = priced.join(sums, priced["id"] == sums["source_id"], "left").withColumns({c: z(c) for c in ADJUSTMENTS})
     out = with_base_amount(out).withColumn("base_revenue", net("base_amount", "vat_rate"))
     out = with_two_invoice_revenue(out, keep_markup=True)
@@ -258,11 +271,7 @@ def general_line_revenue(lines: DataFrame, prices: DataFrame, adjustments: DataF
         "ti_outside_total": F.col("ti_outside_revenue") + F.col("ti_outside_adj"),
         "ti_revenue_total": F.col("ti_home_revenue") + F.col("ti_outside_revenue") + F.col("ti_outside_adj"),
     }
-    return out.withColumns({name: total.cast(AMOUNT) for name, total in totals.items()}).select(
-        "id", "period", "unit_base_price", "revenue_adj", "revenue", "base_revenue", "base_revenue_adj", "base_revenue_total",
-        "markup_revenue", "markup_revenue_adj", "markup_revenue_total", "ti_outside_revenue", "ti_outside_adj", "ti_outside_total",
-        "ti_home_revenue", "ti_revenue_total",
-    )
+    return out.withColumns({name: total.cast(AMOUNT) for name, total in totals.items()})
 
 
 def customer_switch_price(

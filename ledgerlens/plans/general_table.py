@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.decimals import AMOUNT
-from ledgerlens.operators import allocation, migrate
+from ledgerlens.functions.decimals import AMOUNT, mul_rate8, net
+from ledgerlens.operators import allocation, migrate, pricing
 from ledgerlens.operators.pricing import GENERAL
 from ledgerlens.operators.source import current_versions
 from ledgerlens.plans.ledger_jobs import DEFAULT_PERIOD, DISCOUNT_TOTAL_NAMES
 from ledgerlens.plans.migration import GENERAL_ADDED_COLUMNS
 from ledgerlens.sources.schemas import GENERAL_AMOUNT_COLUMNS
-from ledgerlens.sources.storage import new_run_dir, publish_version, stage
+from ledgerlens.sources.storage import current_version, new_run_dir, publish_version, stage
 from ledgerlens.sources.tables import read_table
 
 # Stored columns of a sale, with the names that the discount stages use.
@@ -101,3 +101,59 @@ def general_table_forecast_job(spark: SparkSession, data_dir: str, period: str =
     table = stage(typed_general_table(read_table(spark, data_dir, "general_drug_lines")), f"{run_dir}/typed")
     tables = [read_table(spark, data_dir, name) for name in ("source_lines", "discount_docs")]
     return general_table_forecast(table, *tables, period, run_dir)
+
+
+# Two-invoice and net discount columns, filled after the discounts.
+TWO_INVOICE_COLUMNS = ["sw_lpz_sr", "sw_lpz_sr_hj", "lpz_sr_hj", "js_lpz_fy", "zs_lpz_fy", "bhdq_pz_cdq_bhs", "fdq_pz_bhs", "fdq_pz_bcdq_bhs"]
+
+
+def with_two_invoice_figures(sales: DataFrame, source: DataFrame, prices: DataFrame, adjustments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Fill the two-invoice revenue and fees and the net discounts of settled general sales.
+
+    Revenue is that of the current source line named by ``srcid``, priced by
+    customer, or by customer group on switched channels. All columns are NULL for a
+    sale without such a line; the fees also in a period without a rate.
+    """
+    priced = pricing.customer_switch_price(current_versions(source), prices)
+    lines = pricing.with_adjusted_revenue(priced, adjustments).select(
+        F.col("id").alias("srcid"), F.lit(True).alias("_found"), F.col("vat_rate").alias("_vat"), F.col("base_revenue").alias("_base"),
+        F.col("ti_outside_revenue").alias("_outside"), F.col("ti_outside_total").alias("_outside_total"), F.col("ti_revenue_total").alias("_total"),
+    )
+    fee_rates = rates.select(F.col("period").alias("fapiaoqijian"), F.col("ti_fee_rate").alias("_rate"))
+    fee = mul_rate8("_total", "_rate")
+    values = [
+        F.col("_outside"), F.col("_outside_total"), F.col("_total"), fee, fee,
+        F.col("_base") - net("dq_pz", "_vat"), net("fdq_pz_hj", "_vat"), net("fdq_pz_bcdq_hj", "_vat"),
+    ]
+    found = sales.join(lines, "srcid", "left").join(fee_rates, "fapiaoqijian", "left")
+    filled = {name: F.when(F.col("_found"), value).cast(AMOUNT) for name, value in zip(TWO_INVOICE_COLUMNS, values)}
+    return found.withColumns(filled).select(*sales.columns)
+
+
+def general_two_invoice_run(
+    table: DataFrame, source: DataFrame, prices: DataFrame, adjustments: DataFrame, rates: DataFrame, period: str, run_dir: str
+) -> DataFrame:
+    """Finish the period's rows of a table whose discounts are settled; other periods stay as they are.
+
+    Writes the finished rows and the next table under ``run_dir`` and returns the
+    finished rows. Running it again on the table it wrote changes nothing.
+    """
+    in_period = F.coalesce(F.col("fapiaoqijian") == period, F.lit(False))
+    finished = stage(with_two_invoice_figures(table.where(in_period), source, prices, adjustments, rates), f"{run_dir}/finished")
+    publish_version(table.where(~in_period).unionByName(finished), f"{run_dir}/general_drug_lines")
+    return finished
+
+
+def general_two_invoice_run_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """A period's general sales with two-invoice revenue, fees and net discounts, once their discounts are settled."""
+    run_dir = new_run_dir(spark, "general_two_invoice_run")
+    staging, source, docs, prices, adjustments, rates = (
+        read_table(spark, data_dir, name)
+        for name in ("general_drug_lines", "source_lines", "discount_docs", "base_prices", "revenue_adjustments", "period_rates")
+    )
+    table = stage(typed_general_table(staging), f"{run_dir}/typed")
+    general_table_forecast(table, source, docs, period, f"{run_dir}/discounts")
+    settled = f"{run_dir}/discounts/general_drug_lines"
+    table = spark.read.schema(table.schema).parquet(f"{settled}/{current_version(spark, settled)}")
+    finished = general_two_invoice_run(table, source, prices, adjustments, rates, period, f"{run_dir}/two_invoice")
+    return finished.select("id", "srcid", "orderno", "fapiaoqijian", "cmaterialvid", *TWO_INVOICE_COLUMNS)

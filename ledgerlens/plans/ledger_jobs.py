@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.decimals import AMOUNT, z
-from ledgerlens.operators import allocation, analytics, ledger, source
+from ledgerlens.operators import allocation, analytics, audit, ledger, source
 from ledgerlens.plans import stages as _stages_sql
 from ledgerlens.sources.schemas import LEDGER, LEDGER_COLUMNS
 from ledgerlens.sources.storage import new_run_dir, publish_version, read_current, replace_partitions, stage
@@ -73,6 +73,21 @@ def append_general_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ledger_version(nxt, root)
 
 
+def append_general_in_place(spark: SparkSession, table_path: str, source_lines: DataFrame, run_dir: str) -> DataFrame:
+    """Insert new general source lines into a ledger kept at ``table_path`` by adding files only.
+
+    The new rows are first written under ``run_dir`` and returned from there.
+    Running it again adds nothing, as their source ids are then known.
+    """
+    current = ledger_scan(spark, table_path)
+    top = current.agg(F.max("line_id")).collect()[0][0] or 0
+    new_lines = ledger.new_general_lines(current, source_lines)
+    rows = stage(ledger.source_to_ledger_rows(new_lines, F.lit(int(top)).cast("bigint"), F.current_timestamp()), f"{run_dir}/new_rows")
+    writer = ledger.clustered_layout(rows).write.mode("append").options(**ledger.CLUSTERED_WRITE_OPTIONS)
+    writer.partitionBy(*ledger.CLUSTER_PARTITIONS).parquet(table_path)
+    return rows
+
+
 def cross_period_results(lines: DataFrame, docs: DataFrame, period: str) -> DataFrame:
     """Per line of ``period``: cross and top-up shares, totals and the new discount total."""
     scoped = lines.where(F.col("period") == period)
@@ -161,6 +176,16 @@ def ledger_restatement_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_restatement_run(_ledger(spark, data_dir), read_table(spark, data_dir, "source_lines"), run_dir)
 
 
+def ledger_change_audit_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Every value that a restatement and the period's discount run change in the ledger, and no other."""
+    run_dir = new_run_dir(spark, "ledger_change_audit")
+    before = _ledger(spark, data_dir)
+    ledger_restatement_run(before, read_table(spark, data_dir, "source_lines"), f"{run_dir}/restated")
+    restated = read_current(spark, f"{run_dir}/restated/ledger", LEDGER)
+    cross_period_run(spark, restated, read_table(spark, data_dir, "discount_docs"), period, f"{run_dir}/settled")
+    return audit.ledger_changes(before, read_current(spark, f"{run_dir}/settled/ledger", LEDGER), run_dir)
+
+
 def replace_ledger_period(rows: DataFrame, table_path: str, staging_path: str) -> None:
     """Replace the partitions of a ledger kept at ``table_path`` that ``rows`` fall in."""
     replace_partitions(

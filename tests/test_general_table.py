@@ -83,3 +83,68 @@ def test_run_matches_plain_recomputation_and_repeats(spark, request, folder):
     assert norm_rows(written.where(*others).collect()) == norm_rows(table.where(*others).collect())
     again = gt.general_table_forecast(written, source, docs, PERIOD, f"{run_dir}/second")
     assert norm_rows(again.collect()) == norm_rows(result.collect())
+
+
+def r8(x):
+    with localcontext(prec=60):
+        return x.quantize(Decimal("1e-8"), ROUND_HALF_UP)
+
+
+def net(x, vat):
+    with localcontext(prec=60):
+        return r8(x / (1 + (vat or 0)))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_two_invoice_run_matches_plain_recomputation_and_repeats(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    run_dir = new_run_dir(spark, "test-two-invoice")
+    source, docs, prices, adjustments, rates = (
+        read_table(spark, data_dir, name) for name in ("source_lines", "discount_docs", "base_prices", "revenue_adjustments", "period_rates")
+    )
+    table = stage(gt.typed_general_table(read_table(spark, data_dir, "general_drug_lines")), f"{run_dir}/typed")
+    gt.general_table_forecast(table, source, docs, PERIOD, f"{run_dir}/discounts")
+    root = f"{run_dir}/discounts/general_drug_lines"
+    settled = spark.read.parquet(f"{root}/{current_version(spark, root)}")
+    got = gt.general_two_invoice_run(settled, source, prices, adjustments, rates, PERIOD, f"{run_dir}/first")
+    assert got.columns == settled.columns and got.count() == settled.where(F.col("fapiaoqijian") == PERIOD).count()
+
+    current = {}
+    for s in sorted(source.collect(), key=lambda s: s["loaded_at"]):
+        current[s["id"]] = s
+    candidates = [p for p in prices.collect() if p["unit_base_price"] is not None]
+    winners = {}
+    for p in sorted(candidates, key=lambda p: (p["effective_date"] is not None, p["effective_date"] or 0, p["price_id"])):
+        for key in ("customer_code", "customer_group"):
+            winners[p["period"], p["material_code"], key, p[key]] = p["unit_base_price"]
+    moved = defaultdict(Decimal)
+    for a in adjustments.collect():
+        moved[a["source_id"]] += a["ti_outside_adj"] or 0
+    rate = {r["period"]: r["ti_fee_rate"] for r in rates.collect()}.get(PERIOD)
+    filled = 0
+    for r in got.collect():
+        s = current.get(r["srcid"])
+        if s is None or s["category"] != GENERAL:
+            want = [None] * 8
+        else:
+            year, month = map(int, s["period"].split("-"))
+            before = f"{year - (month == 1)}-{(month - 2) % 12 + 1:02d}"
+            key = "customer_group" if s["channel"] in ("商业调拨", "连锁药店") else "customer_code"
+            price = winners.get((before, s["material_code"], key, s[key]), 0) if s[key] is not None else 0
+            base = r8((s["qty"] or Decimal(0)) * price)
+            markup = net((s["amount_incl_tax"] or 0) + (s["offset_amount"] or 0) - base, s["vat_rate"])
+            outside = Decimal(0) if (s["province"] or "").strip(" ") in ("四川省", "重庆市") else markup
+            total = markup + moved[r["srcid"]]
+            fee = None if rate is None else r8(total * rate)
+            want = [outside, outside + moved[r["srcid"]], total, fee, fee, net(base, s["vat_rate"]) - net(r["dq_pz"], s["vat_rate"])]
+            want += [net(r[c], s["vat_rate"]) for c in ("fdq_pz_hj", "fdq_pz_bcdq_hj")]
+            filled += 1
+        assert [r[c] for c in gt.TWO_INVOICE_COLUMNS] == want, r["id"]
+    assert filled
+
+    root = f"{run_dir}/first/general_drug_lines"
+    written = spark.read.parquet(f"{root}/{current_version(spark, root)}")
+    others = F.coalesce(F.col("fapiaoqijian") != PERIOD, F.lit(True))
+    assert norm_rows(written.where(others).collect()) == norm_rows(settled.where(others).collect())
+    again = gt.general_two_invoice_run(written, source, prices, adjustments, rates, PERIOD, f"{run_dir}/second")
+    assert norm_rows(again.collect()) == norm_rows(got.collect())

@@ -199,6 +199,28 @@ def test_in_place_write_back_rewrites_only_its_period(spark, sf_small):
     assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in want.collect())
 
 
+def test_append_in_place_leaves_old_files_alone(spark, sf_small):
+    from ledgerlens.operators.ledger import CLUSTER_PARTITIONS, append_general, clustered_layout
+
+    led = ledger_scan(spark, table_path(sf_small, "ledger_lines"))
+    source = read_table(spark, sf_small, "source_lines")
+    table = f"{new_run_dir(spark, 'test_append')}/ledger"
+    clustered_layout(led).write.partitionBy(*CLUSTER_PARTITIONS).parquet(table)
+
+    def files():
+        seen = spark.read.parquet(table).select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+        return {tuple(r) for r in seen.collect()}
+
+    before = files()
+    rows = lj.append_general_in_place(spark, table, source, new_run_dir(spark, "test_append"))
+    after = files()
+    assert before < after and rows.count() > 0
+    want = append_general(led, source, led.agg(F.max("line_id")).first()[0]).drop("created_at")
+    assert norm_rows(ledger_scan(spark, table).drop("created_at").collect()) == norm_rows(want.collect())
+    assert lj.append_general_in_place(spark, table, source, new_run_dir(spark, "test_append")).count() == 0
+    assert files() == after
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_lookup_by_each_access_path(spark, request, folder):
     from tests.conftest import duck_rows

@@ -45,7 +45,7 @@ def test_late_lines_do_not_depend_on_the_session_time_zone(spark, sf_small):
 
 
 def test_category_scope_keeps_only_named_categories(spark):
-    from ledgerlens.operators.checks import category_scope
+    from ledgerlens.operators.pricing import category_scope
 
     df = spark.createDataFrame([(1, "普药非新特药"), (2, "新特药"), (3, None), (4, "other")], "line_id long, category string")
     assert sorted(r.line_id for r in category_scope(df).collect()) == [1, 2]
