@@ -8,6 +8,9 @@ Of equal units the first one stays, by document id and place in the text. The
 others are removed where they follow each other for ``min_bytes`` bytes of words
 or more, so that short phrases that everybody writes stay. Bytes measure texts
 with and without spaces between words alike.
+
+Texts are packed into blocks. Each block sends one row for each of its distinct
+digests, so the rows that are compared grow in step with the texts.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.blocks import CUT, MESSAGE, deliver, message, pack_texts, received, removed_bytes, texts_of, unpack, without
+from ledgerlens.llm.blocks import CUT, pack_texts, removed_bytes, texts_of, without
 from ledgerlens.llm.text import BASE, BASE_INVERSE, IS_WORD, Words, map_batches, mix, powers
 from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
@@ -38,7 +41,8 @@ for _point in range(0x80, 0x10000):
     if _kind[0] in "PZ":
         STAND_INS[_point] = ord(")" if _kind in ("Pe", "Pf") else "," if _kind[0] == "P" else " ")
 STAND_INS[[ord(c) for c in "。！？｡।॥؟۔።။។"]] = FULL_STOP
-TEXTS, DIGESTS, FIRST = range(3)
+#: A digest's ``number`` among those of its block, and the smallest document of the block that has it.
+DIGEST = "low long, high long, doc_id long, block long, number int"
 
 
 def with_ascii_marks(data: np.ndarray) -> np.ndarray:
@@ -80,16 +84,15 @@ class Units:
             np.cumsum(mix(words.hash + np.uint64(salt)) * powers(BASE, len(words.hash)), out=sums[1:])
             self.digest.append(mix((sums[end] - sums[begin]) * powers(BASE_INVERSE, len(sums))[begin]))
 
-    def firsts(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct digests by bucket: the first unit of each, the number of each unit's digest, and where buckets begin."""
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """A unit of each distinct digest, and the number of each unit's digest among them."""
         low, high = self.digest
-        bucket = low % np.uint64(buckets)
-        order = np.lexsort((high, low, bucket))
+        order = np.lexsort((high, low))
         new = np.ones(len(order), bool)
         new[1:] = (low[order[1:]] != low[order[:-1]]) | (high[order[1:]] != high[order[:-1]])
         number = np.empty(len(order), np.int64)
         number[order] = np.cumsum(new) - 1
-        return order[new], number, np.searchsorted(bucket[order[new]], np.arange(buckets + 1, dtype=np.uint64))
+        return order[new], number
 
 
 def ranked(units: Units, ids: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,69 +102,46 @@ def ranked(units: Units, ids: np.ndarray, number: np.ndarray) -> tuple[np.ndarra
     return ids[units.text[order[starts]]], order[starts]
 
 
-def send_digests(buckets: int):
-    """Each block tells every bucket its distinct digests and their smallest documents."""
+def block_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct digests of each block, as ``DIGEST``."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            data, offsets, ids = texts_of(row)
+            units = Units(data, offsets)
+            sample, number = units.distinct()
+            least, _ = ranked(units, ids, number)
+            digests = [d[sample].view(np.int64) for d in units.digest]
+            columns = [*digests, least, np.full(len(sample), row["key"]), np.arange(len(sample), dtype=np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["low", "high", "doc_id", "block", "number"])
+
+
+def cut_repeated(min_bytes: int):
+    """Each block removes runs of units that come first elsewhere; ``elsewhere`` has the numbers of their digests."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 data, offsets, ids = texts_of(row)
+                gone = np.zeros(len(data), bool)
                 units = Units(data, offsets)
-                distinct, number, bounds = units.firsts(buckets)
-                least, _ = ranked(units, ids, number)
-                for b in np.flatnonzero(np.diff(bounds)).tolist():
-                    part = slice(bounds[b], bounds[b + 1])
-                    digests = np.concatenate([d[distinct[part]] for d in units.digest])
-                    yield message(b, DIGESTS, row["key"], bounds[b], a=digests.tobytes(), b=least[part])
-
-    return run
-
-
-def find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket tells each block the smallest document of each of its digests, and the block that has it first."""
-    for _, kinds in received(batches):
-        rows = kinds[DIGESTS]
-        parts = [np.frombuffer(r["a"], np.uint64).reshape(2, -1) for r in rows]
-        low, high = np.concatenate(parts, axis=1)
-        docs = np.concatenate([unpack(r["b"], np.int64) for r in rows])
-        source = np.repeat(np.arange(len(rows)), [p.shape[1] for p in parts])
-        order = np.lexsort((source, docs, high, low))
-        new = np.ones(len(order), bool)
-        new[1:] = (low[order[1:]] != low[order[:-1]]) | (high[order[1:]] != high[order[:-1]])
-        first = np.empty(len(order), bool)
-        first[order] = new
-        end = 0
-        for row, part in zip(rows, parts):
-            yield message(row["source"], FIRST, 0, row["first"], a=np.packbits(first[end : end + part.shape[1]]), b=np.array([part.shape[1]]))
-            end += part.shape[1]
-
-
-def cut_repeated(buckets: int, min_bytes: int):
-    """Each block removes runs of units that come first elsewhere."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, kinds in received(batches):
-            data, offsets, ids = texts_of(kinds[TEXTS][0])
-            gone = np.zeros(len(data), bool)
-            if kinds[FIRST]:
-                units = Units(data, offsets)
-                _, number, _ = units.firsts(buckets)
-                answers = sorted(kinds[FIRST], key=lambda r: r["first"])
-                here = np.concatenate([np.unpackbits(unpack(r["a"], np.uint8), count=int(unpack(r["b"], np.int64)[0])) for r in answers]).astype(bool)
-                _, first = ranked(units, ids, number)
-                repeated = np.ones(len(number), bool)
-                repeated[first[here]] = False
-                new = np.ones(len(number), bool)
-                new[1:] = (repeated[1:] != repeated[:-1]) | (units.text[1:] != units.text[:-1])
-                stretch = np.cumsum(new) - 1
-                long = np.bincount(stretch, units.size)[stretch] >= min_bytes
-                ends = np.where(np.append(units.text[1:] != units.text[:-1], True), offsets[units.text + 1], np.append(units.start[1:], len(data)))
-                change = np.zeros(len(data) + 1, np.int32)
-                cut = repeated & long
-                np.add.at(change, units.start[cut], 1)
-                np.add.at(change, ends[cut], -1)
-                gone = np.cumsum(change[:-1]) > 0
-            yield without(data, offsets, ids, gone)
+                if len(units.start):
+                    _, number = units.distinct()
+                    _, first = ranked(units, ids, number)
+                    here = np.ones(len(first), bool)
+                    here[np.array(row["elsewhere"] or [], np.int64)] = False
+                    repeated = np.ones(len(number), bool)
+                    repeated[first[here]] = False
+                    new = np.ones(len(number), bool)
+                    new[1:] = (repeated[1:] != repeated[:-1]) | (units.text[1:] != units.text[:-1])
+                    stretch = np.cumsum(new) - 1
+                    long = np.bincount(stretch, units.size)[stretch] >= min_bytes
+                    ends = np.where(np.append(units.text[1:] != units.text[:-1], True), offsets[units.text + 1], np.append(units.start[1:], len(data)))
+                    change = np.zeros(len(data) + 1, np.int32)
+                    cut = repeated & long
+                    np.add.at(change, units.start[cut], 1)
+                    np.add.at(change, ends[cut], -1)
+                    gone = np.cumsum(change[:-1]) > 0
+                yield without(data, offsets, ids, gone)
 
     return run
 
@@ -176,9 +156,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     """
     run_dir = new_run_dir(docs.sparkSession, "repeated-passages")
     texts = stage(pack_texts(docs), f"{run_dir}/texts")
-    buckets = max(1, texts.count() // 2)
-    first = map_batches(deliver(map_batches(texts, send_digests(buckets), MESSAGE)), find_first, MESSAGE)
-    return map_batches(deliver(texts.union(first)), cut_repeated(buckets, min_bytes), CUT)
+    # Of a digest's rows, one a block at most, all but the first name a block that repeats it.
+    place = F.row_number().over(Window.partitionBy("low", "high").orderBy("doc_id", "block"))
+    later = map_batches(texts, block_digests, DIGEST).withColumn("place", place).where("place > 1")
+    elsewhere = later.groupBy(F.col("block").alias("key")).agg(F.collect_list("number").alias("elsewhere"))
+    return map_batches(texts.join(elsewhere, "key", "left").select("key", "a", "b", "c", "elsewhere"), cut_repeated(min_bytes), CUT)
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import unicodedata
 import pytest
 
 from ledgerlens.llm import blocks
-from ledgerlens.llm.repeated_passages import remove_repeated_passages
+from ledgerlens.llm.repeated_passages import DIGEST, block_digests, remove_repeated_passages
+from ledgerlens.llm.text import map_batches
 
 
 def units(text):
@@ -70,3 +71,13 @@ def test_scripts_without_spaces_between_words(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_passages(docs).collect()}
     assert kept == {0: texts[0], 1: "昨天下雨。谢谢大家。", 2: thai, 3: "สวัสดี\n"}
+
+
+def test_rows_compared_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
+
+    def rows(texts):
+        docs = spark.createDataFrame([(i, " ".join(f"Sentence {i} {j}." for j in range(40))) for i in range(texts)], "doc_id long, text string")
+        return map_batches(blocks.pack_texts(docs), block_digests, DIGEST).count()
+
+    assert rows(200) == 2 * rows(100) == 8000
