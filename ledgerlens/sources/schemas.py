@@ -75,6 +75,38 @@ SOURCE = _struct(
     ]
 )
 
+# Columns that the ledger has gained since its first files were written: those
+# filled from source lines and by the discount runs, then those of the line report.
+LEDGER_ADDED = _struct(
+    _texts(
+        "orderno", "cperiod", "fapiaoqijian", "csaleinvoiceid", "csaleinvoicecode", "cinvoicecustid",
+        "firstvbillcode", "vdef__1", "vdef__2", "vdef__3", "name_2", "name_5", "area_class2", "name_6",
+        "sales_channel", "sales_channep", "area_class", "area_name2", "vbillcode", "vdef__5", "drugstype",
+        "cmaterialvid", "material_code", "material_name", "material_spec",
+    )
+    + _amounts(
+        "nnum", "quantity", "norigtaxprice1", "norigtaxnetprice", "norigmny1", "ntotalincomemny",
+        "norigsubmny1", "ntotalincomemny1", "norigdiscount1", "cdq_je_bhs", "unitbaseprice", "minimumpriceamount",
+    )
+    + [
+        ("rowpknum", IntegerType()), ("status", ByteType()), ("companyid", IntegerType()), ("createid", IntegerType()),
+        ("allnode", StringType()), ("createtime", IntegerType()), ("isvoid", ByteType()),
+    ]
+    + _amounts(
+        "dingdanchongdijine", "dingdanshuliang", "fpwlhzchongdijine", "fpwlhzshuliang", "dangqipiaozhefentand",
+        "dq_pz", "sw_lpz_sr", "lpz_sr_hj", "sw_lpz_sr_hj", "js_lpz_fy", "zs_lpz_fy", "bhdq_pz_cdq_bhs",
+    )
+    + _texts("fdq_ftamount", "fdq_ftnum")
+    + _amounts("fdq_pz", "fdq_pz_bcdq")
+    + _texts("fdqb_ftamount", "fdqb_ftnum")
+    + _amounts(
+        "fdq_pz_jt", "fdq_pz_bcdq_jt", "fdq_pz_hj", "fdq_pz_bcdq_hj", "fdq_pz_bcdq_bhs", "fdq_pz_bhs", "pz_hj",
+    )
+    + _texts("xiaoshoubumenduiyingdiqu", "pinzhong")
+    + _amounts("dq_pz_bhs", "sw_lpz_sr_tz", "cy_lpz_sr", "kuaqipiaozhexiaoshou")
+    + [("orderseq", IntegerType())]
+)
+
 # The 29 amount columns of the general-drug staging table that arrive as text
 # and are converted to decimal(24,8), in their declared order.
 GENERAL_AMOUNT_COLUMNS = [
