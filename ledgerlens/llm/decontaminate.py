@@ -9,13 +9,16 @@ Only passages that can hold an overlap are read by the automaton: every
 overlap consists of short word n-grams of the items, so a vectorised lookup of
 these n-grams finds the stretches worth reading. No overlap is lost by it.
 
-The items are broadcast in blocks of at most ``block_bytes``; a larger
-benchmark takes one pass for each block.
+Items are taken in blocks of at most ``block_bytes``. The automaton of a block is
+built once and broadcast as flat arrays, which take less than 20 times the
+bytes of its items. A larger benchmark takes one pass for each block.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from ledgerlens.llm.text import Words, extend, text_chunks
+from ledgerlens.llm.text import Words, extend, share_package, text_chunks
 from ledgerlens.sources.storage import new_run_dir, stage
 from ledgerlens.sources.tables import table_path
 
@@ -41,78 +44,110 @@ SPAN = StructType(
 )
 
 
-class Automaton:
-    """Generalised suffix automaton over hashed words of ``items`` (id, text)."""
+class States:
+    """States of a generalised suffix automaton while items are added."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
-        self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link = [-1]
+    def __init__(self) -> None:
+        self.edges: list[dict[int, int]] = [{}]
+        self.link = [0]
         self.length = [0]
-        self.items: list[set[int]] = [set()]
-        self.short: dict[int, list[tuple[int, int]]] = {}
-        self.ids = [i for i, _ in items]
-        words = []
-        for _, text in items:
-            data = np.frombuffer(text.encode(), np.uint8)
-            words.append(Words(data, np.array([0, len(data)])))
-        sizes = [len(w.hash) for w in words if len(w.hash)]
-        #: Words in the n-grams that tell which stretches the automaton has to read.
-        self.gram = min([3, window, *sizes])
-        self.least = min([window, *sizes])
-        self.grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.grams(self.gram)[0] for w in words)]))
-        self.mask = np.zeros(1 << 20, bool)
-        self.mask[self.grams & np.uint64(len(self.mask) - 1)] = True
-        for k, w in enumerate(words):
-            self._add(k, w.hash.tolist())
-        for k, w in enumerate(words):
-            if 0 < len(w.hash) < window:
-                state = 0
-                for x in w.hash.tolist():
-                    state = self.next[state][x]
-                self.short.setdefault(state, []).append((len(w.hash), k))
-        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__, reverse=True):
-            if self.length[self.link[state]] >= window:
-                self.items[self.link[state]] |= self.items[state]
-        #: The nearest state from here towards the root that completes a short item.
-        self.completes = [-1] * len(self.link)
-        for state in sorted(range(len(self.link)), key=self.length.__getitem__):
-            self.completes[state] = state if state in self.short else self.completes[self.link[state]] if state else -1
+        #: The state that each word of each item led to, and the item.
+        self.reached: list[int] = []
+        self.item: list[int] = []
 
     def _state(self, length: int, edges: dict[int, int], link: int) -> int:
         self.length.append(length)
-        self.next.append(edges)
+        self.edges.append(edges)
         self.link.append(link)
-        self.items.append(set())
         return len(self.link) - 1
 
+    def _redirect(self, state: int, word: int, old: int | None, new: int) -> int | None:
+        """Lead ``word`` to ``new`` instead of ``old`` from ``state`` and those it links to; return the first with another target."""
+        while self.edges[state].get(word) == old:
+            self.edges[state][word] = new
+            if not state:
+                return None
+            state = self.link[state]
+        return state
+
     def _split(self, state: int, word: int) -> int:
         """The target of ``word`` from ``state``, made to hold nothing longer than the step itself."""
-        target = self.next[state][word]
+        target = self.edges[state][word]
         if self.length[target] == self.length[state] + 1:
             return target
-        clone = self._state(self.length[state] + 1, dict(self.next[target]), self.link[target])
+        clone = self._state(self.length[state] + 1, dict(self.edges[target]), self.link[target])
         self.link[target] = clone
-        while state >= 0 and self.next[state].get(word) == target:
-            self.next[state][word] = clone
-            state = self.link[state]
+        self._redirect(state, word, target, clone)
         return clone
 
-    def _add(self, item: int, words: list[int]) -> None:
+    def add(self, item: int, words: list[int]) -> None:
         last = 0
         for word in words:
-            if word in self.next[last]:
+            if word in self.edges[last]:
                 last = self._split(last, word)
             else:
                 new = self._state(self.length[last] + 1, {}, 0)
-                state = last
-                while state >= 0 and word not in self.next[state]:
-                    self.next[state][word] = new
-                    state = self.link[state]
-                if state >= 0:
+                state = self._redirect(last, word, None, new)
+                if state is not None:
                     self.link[new] = self._split(state, word)
                 last = new
-            self.items[last].add(item)
+            self.reached.append(last)
+            self.item.append(item)
+
+
+def nearest(stops: np.ndarray, link: np.ndarray) -> np.ndarray:
+    """The first state among ``stops`` from each state towards the root, itself included; else the root."""
+    up = np.where(stops, np.arange(len(link), dtype=np.int32), link)
+    while True:
+        further = up[up]
+        if np.array_equal(further, up):
+            return up
+        up = further
+
+
+class Automaton:
+    """Generalised suffix automaton over hashed words of ``items`` (id, text), in flat arrays."""
+
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
+        self.window = window
+        self.ids = [i for i, _ in items]
+        words = []
+        for _, text in items:
+            data = np.frombuffer(text.encode(), np.uint8)
+            words.append(Words(data, np.array([0, len(data)])))
+        sizes = [len(w.hash) for w in words if len(w.hash)]
+        #: Words in the n-grams that tell which stretches the automaton has to read.
+        self.gram = min([3, window, *sizes])
+        self.least = min([window, *sizes])
+        self.grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.grams(self.gram)[0] for w in words)]))
+        self.mask = np.zeros(1 << 20, bool)
+        self.mask[self.grams & np.uint64(len(self.mask) - 1)] = True
+        states = States()
+        for k, w in enumerate(words):
+            states.add(k, w.hash.tolist())
+        self.link, self.length = np.array(states.link, np.int32), np.array(states.length, np.int32)
+        # Edges lie by state, and by word within a state.
+        degree = np.fromiter(map(len, states.edges), np.int64, len(self.link))
+        self.first = np.concatenate([[0], np.cumsum(degree)])
+        word = np.fromiter(chain.from_iterable(states.edges), np.uint64, self.first[-1])
+        target = np.fromiter(chain.from_iterable(e.values() for e in states.edges), np.int32, self.first[-1])
+        order = np.lexsort((word, np.repeat(np.arange(len(degree)), degree)))
+        self.word, self.target = word[order], target[order]
+        #: The state of the shortest words, ``window`` of them or more, that end where a state's words end.
+        self.top = nearest(self.length[self.link] < window, self.link)
+        #: Items of each such state, as state * number of items + item.
+        reached, item = np.array(states.reached, np.int64), np.array(states.item, np.int64)
+        whole = self.length[reached] >= window
+        self.found = np.unique(self.top[reached[whole]].astype(np.int64) * len(items) + item[whole])
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for k, w in enumerate(words):
+            if 0 < len(w.hash) < window:
+                state = 0
+                for x in w.hash.tolist():
+                    state = states.edges[state][x]
+                self.short.setdefault(state, []).append((len(w.hash), k))
+        #: The nearest state towards the root that completes a short item, or the root.
+        self.completes = nearest(np.isin(np.arange(len(self.link)), list(self.short)), self.link)
 
     def stretches(self, words: Words) -> list[tuple[int, int]]:
         """Ranges of words that can hold an overlap, each within one text."""
@@ -133,30 +168,38 @@ class Automaton:
 
     def read(self, words: list[int]) -> tuple[list[tuple[int, int]], set[int]]:
         """Overlaps in a stretch as (start, end) of words, and the items that they occur in."""
+        arrays = (self.link, self.length, self.first, self.word, self.target, self.top, self.completes)
+        link, length, first, edge, target, top, completes = (x.data for x in arrays)
         spans: list[tuple[int, int]] = []
         found: set[int] = set()
+        tops: set[int] = set()
         state = matched = 0
         for end, word in enumerate(words, 1):
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                matched = self.length[state]
-            if word not in self.next[state]:
+            while True:
+                at = bisect_left(edge, word, first[state], first[state + 1])
+                known = at < first[state + 1] and edge[at] == word
+                if known or not state:
+                    break
+                state = link[state]
+                matched = length[state]
+            if not known:
                 continue
-            state = self.next[state][word]
+            state = target[at]
             matched += 1
             if matched >= self.window:
-                at = state
-                while self.length[self.link[at]] >= self.window:
-                    at = self.link[at]
-                found |= self.items[at]
+                tops.add(top[state])
                 append_span(spans, end - matched, end)
-            at = self.completes[state]
-            while at >= 0:
+            at = completes[state]
+            while at:
                 for size, item in self.short[at]:
                     if size <= matched:
                         found.add(item)
                         append_span(spans, end - size, end)
-                at = self.completes[self.link[at]]
+                at = completes[link[at]]
+        count = len(self.ids)
+        for state in tops:
+            begin, end = np.searchsorted(self.found, [state * count, (state + 1) * count])
+            found.update((self.found[begin:end] % count).tolist())
         return spans, found
 
 
@@ -210,13 +253,11 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
 
 
 def _search(spark: SparkSession, block: list[tuple[str | None, str]], window: int):
-    shared = spark.sparkContext.broadcast(block)
-    built: list[Automaton] = []
+    share_package(spark)
+    shared = spark.sparkContext.broadcast(Automaton(block, window))
 
     def results(texts: pa.Array) -> list[pa.Array]:
-        if not built:
-            built.append(Automaton(shared.value, window))
-        automaton = built[0]
+        automaton = shared.value
         counts = np.zeros(len(texts), np.int64)
         spans: list[list[dict]] = [[] for _ in range(len(texts))]
         items: list[set[int]] = [set() for _ in range(len(texts))]

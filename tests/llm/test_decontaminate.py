@@ -1,10 +1,11 @@
+import pickle
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.decontaminate import contaminated, cut_overlaps, find_overlaps, hit_words
+from ledgerlens.llm.decontaminate import BLOCK_BYTES, Automaton, contaminated, cut_overlaps, find_overlaps, hit_words
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -57,3 +58,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert find_overlaps(docs, items.limit(0)).first()["overlaps"] == []
     assert find_overlaps(docs.limit(0), items).count() == 0
+
+
+def test_full_block_of_items_fits_a_worker():
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("etaoinshr", k=rng.randrange(2, 9))) for _ in range(3000)]
+    items = [(str(k), " ".join(rng.choices(vocabulary, k=100))) for k in range(600)]
+    arrays = len(pickle.dumps(Automaton(items)))
+    assert arrays * BLOCK_BYTES / sum(len(text) for _, text in items) < 300 << 20
