@@ -1,7 +1,8 @@
 """List what differs between two states of a ledger.
 
 Most changes touch few lines, so ranges of line ids are first compared by
-digest. Only rows of ranges that differ are joined.
+digest, then the single lines of ranges that differ. Only rows of lines that
+differ are joined.
 """
 
 from __future__ import annotations
@@ -42,6 +43,17 @@ def differing_ranges(before: DataFrame, after: DataFrame, lines: int = RANGE_LIN
     ).select("range")
 
 
+def differing_lines(before: DataFrame, after: DataFrame, ranges: DataFrame, lines: int = RANGE_LINES) -> DataFrame:
+    """(block, bits): the lines of ``ranges`` that differ, one bit for each of the 64 line ids of a block."""
+    sides = [ledger.withColumn("range", _range(lines)).join(ranges, "range", "left_semi").drop("range") for ledger in (before, after)]
+    ids = differing_ranges(*sides, lines=1).select(F.col("range").alias("line_id"))
+    return ids.groupBy(_block().alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, int(line_id & 63))")).alias("bits"))
+
+
+def _block() -> Column:
+    return F.shiftright("line_id", 6)
+
+
 def _text(column: str) -> Column:
     """A value as text; amounts with all their decimal places and never with an exponent."""
     kind = LEDGER[column].dataType
@@ -55,14 +67,15 @@ def ledger_changes(before: DataFrame, after: DataFrame, run_dir: str, lines: int
 
     Lines are matched by ``line_id``; copies of a line count once. NULL equals
     NULL only. Equal ledgers, two empty ones included, give no rows, and none
-    of their rows are joined. The ranges that differ are kept in ``run_dir``.
+    of their rows are joined. The ranges and lines that differ are kept in ``run_dir``.
     """
     ranges = stage(differing_ranges(before, after, lines), f"{run_dir}/differing_ranges")
+    blocks = stage(differing_lines(before, after, ranges, lines), f"{run_dir}/differing_lines")
     values = F.struct(*[_text(c).alias(c) for c in LEDGER_COLUMNS])
 
     def touched(ledger: DataFrame, side: str) -> DataFrame:
-        rows = ledger.withColumn("range", _range(lines)).join(ranges, "range", "left_semi")
-        return distinct_lines(rows).select("line_id", values.alias(side))
+        rows = ledger.withColumn("block", _block()).join(blocks, "block").where("getbit(bits, int(line_id & 63)) = 1")
+        return distinct_lines(rows.drop("block", "bits")).select("line_id", values.alias(side))
 
     differing = [
         F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), _change("changed", c)) for c in LEDGER_COLUMNS if c != "line_id"

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.audit import differing_ranges, ledger_changes
+from ledgerlens.operators.audit import differing_lines, differing_ranges, ledger_changes
 from ledgerlens.sources.schemas import LEDGER_COLUMNS
 from ledgerlens.sources.storage import new_run_dir
 from ledgerlens.sources.tables import ledger_scan, table_path
@@ -55,3 +55,11 @@ def test_equal_and_empty_ledgers_have_no_changes(spark, sf_tiny):
     empty = ledger.limit(0)
     assert ledger_changes(empty, empty, new_run_dir(spark, "test-audit")).count() == 0
     assert {r["change"] for r in ledger_changes(empty, ledger, new_run_dir(spark, "test-audit")).collect()} == {"added"}
+
+
+def test_only_lines_that_differ_are_joined(spark, sf_tiny):
+    before = ledger_scan(spark, table_path(sf_tiny, "ledger_lines"))
+    changed = sorted(r["line_id"] for r in before.select("line_id").distinct().orderBy("line_id").limit(70).collect())[::23]
+    after = before.withColumn("qty", F.when(F.col("line_id").isin(changed), F.lit(-7)).otherwise(F.col("qty")).cast("decimal(24,8)"))
+    blocks = differing_lines(before, after, differing_ranges(before, after)).collect()
+    assert sorted(b["block"] * 64 + i for b in blocks for i in range(64) if b["bits"] >> i & 1) == changed
